@@ -21,7 +21,9 @@ from learnpulse.functions.ordering import (
 )
 from learnpulse.sources.tables import INSIGHT_LOG_COLUMNS
 
-NEWEST = [F.col("created_at"), F.col("insight_id")]
+def newest() -> list[Column]:
+    """Ordering of "newest record": greatest created_at, ties to the greatest insight_id."""
+    return [F.col("created_at"), F.col("insight_id")]
 
 # ---------------------------------------------------------------- latest state
 
@@ -31,7 +33,7 @@ STUDENT_STATE = ["insight_id", "created_at", "accuracy", "focus_score", "status"
 def latest_student_state(log: DataFrame) -> DataFrame:
     """Newest STUDENT record per user_id (ties to the greatest insight_id)."""
     students = log.filter((F.col("type") == S.STUDENT) & F.col("user_id").isNotNull())
-    return latest_by(students, ["user_id"], NEWEST, STUDENT_STATE)
+    return latest_by(students, ["user_id"], newest(), STUDENT_STATE)
 
 
 def latest_section_state(log: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def latest_section_state(log: DataFrame) -> DataFrame:
     latest = latest_by(
         sections,
         ["section_id"],
-        NEWEST,
+        newest(),
         ["insight_id", "created_at", "department", "mentor_id", "focus_index", "trend", "reasons", "distribution"],
     )
     return latest.select(
@@ -61,7 +63,7 @@ def latest_section_state(log: DataFrame) -> DataFrame:
 def latest_department_state(log: DataFrame) -> DataFrame:
     """Newest DEPARTMENT_ANALYTICS record per department (exact text)."""
     departments = log.filter((F.col("type") == S.DEPARTMENT) & F.col("department").isNotNull())
-    return latest_by(departments, ["department"], NEWEST, ["insight_id", "created_at", "focus_index"])
+    return latest_by(departments, ["department"], newest(), ["insight_id", "created_at", "focus_index"])
 
 
 def latest_user_insight(log: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def current_state(log: DataFrame) -> DataFrame:
         F.col("type").alias("level"), entity_column().alias("entity"), "insight_id", "created_at"
     )
     keyed = keyed.filter(F.col("entity").isNotNull())
-    return latest_by(keyed, ["level", "entity"], NEWEST, ["insight_id", "created_at"])
+    return latest_by(keyed, ["level", "entity"], newest(), ["insight_id", "created_at"])
 
 
 def merge_current_state(state: DataFrame | None, batch_log: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def merge_current_state(state: DataFrame | None, batch_log: DataFrame) -> DataFr
     incoming = current_state(batch_log)
     if state is None:
         return incoming
-    return latest_by(state.unionByName(incoming), ["level", "entity"], NEWEST, ["insight_id", "created_at"])
+    return latest_by(state.unionByName(incoming), ["level", "entity"], newest(), ["insight_id", "created_at"])
 
 
 # ---------------------------------------------------------------- routing
@@ -317,7 +319,9 @@ def student_leaderboard(log: DataFrame, k: int = 5) -> DataFrame:
 
 
 ROSTER_COLUMNS = ["rank", "user_id", "focus_score", "status", "accuracy", "is_at_risk", "trend"]
-ROSTER_ORDER = [F.col("focus_score").desc_nulls_last(), F.col("user_id").asc()]
+def roster_order() -> list[Column]:
+    """Best score first, null scores last, ties by user_id."""
+    return [F.col("focus_score").desc_nulls_last(), F.col("user_id").asc()]
 
 
 def _section_prefix(section_id: str) -> str:
@@ -327,13 +331,13 @@ def _section_prefix(section_id: str) -> str:
 def section_roster(log: DataFrame, section_id: str) -> DataFrame:
     """Latest state of students whose id starts with the section id ('-' read as '_')."""
     students = latest_student_state(log).filter(F.col("user_id").startswith(_section_prefix(section_id)))
-    return rank_globally(students, ROSTER_ORDER).select(*ROSTER_COLUMNS)
+    return rank_globally(students, roster_order()).select(*ROSTER_COLUMNS)
 
 
 def live_section_roster(log: DataFrame, section_id: str) -> DataFrame:
     """As section_roster, matching the section id anywhere in the user id."""
     students = latest_student_state(log).filter(F.col("user_id").contains(_section_prefix(section_id)))
-    return rank_globally(students, ROSTER_ORDER).select(*ROSTER_COLUMNS)
+    return rank_globally(students, roster_order()).select(*ROSTER_COLUMNS)
 
 
 def all_section_rosters(log: DataFrame) -> DataFrame:
@@ -341,7 +345,7 @@ def all_section_rosters(log: DataFrame) -> DataFrame:
     students = latest_student_state(log).filter(F.col("user_id").contains("_"))
     key = F.regexp_extract(F.col("user_id"), r"^(.*)_[^_]*$", 1)
     keyed = students.withColumn("section_id", F.translate(key, "_", "-"))
-    ranked = rank_within_groups(keyed, ["section_id"], ROSTER_ORDER)
+    ranked = rank_within_groups(keyed, ["section_id"], roster_order())
     return ranked.select("section_id", *ROSTER_COLUMNS)
 
 
@@ -429,7 +433,7 @@ def recommendations(accounts: DataFrame, log: DataFrame) -> DataFrame:
     """A study recommendation per account from its newest learning summary."""
     summaries = log.filter((F.col("type") == S.ANALYTICS) & F.col("user_id").isNotNull())
     latest = latest_by(
-        summaries, ["user_id"], NEWEST, ["insight_id", "accuracy", "engagement_score", "weak_topic"]
+        summaries, ["user_id"], newest(), ["insight_id", "accuracy", "engagement_score", "weak_topic"]
     ).withColumnRenamed("user_id", "account_id")
     joined = accounts.select("account_id").join(latest, "account_id", "left")
     accuracy = F.coalesce(F.col("accuracy"), F.lit(0.0))
