@@ -31,8 +31,18 @@ INTEGER = "BIGINT"
 
 
 def parse_json(text: Column) -> Column:
-    """Parse text into a VARIANT; null for null or malformed text."""
-    return F.try_parse_json(text)
+    """Parse text holding exactly one JSON value into a VARIANT; null otherwise.
+
+    Spark's parser stops after the first complete value and ignores what
+    follows, so ``{"a":1}}`` would parse.  Wrapping the text in ``[ ]`` makes
+    trailing tokens a syntax error (an array element must be followed by
+    ``,`` or ``]``); the wrapped array must then hold exactly one element,
+    which also rejects empty and blank text.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    return F.when(second.isNull(), first)
 
 
 def looks_like_object(text: Column) -> Column:
