@@ -1,3 +1,127 @@
-"""Streaming jobs (being built)."""
-focus_insights_stream = learning_insights_stream = activity_ingest_stream = insight_log_ingest_stream = None
-live_kpis_stream = live_leaderboard_stream = live_alert_feed_stream = live_section_state_stream = None
+"""Streaming jobs over a folder of service tables.
+
+Each function reads its table folder as a file stream (``maxFilesPerTrigger``
+controls how a replay is cut into micro-batches), runs the job's
+foreachBatch processor until everything available is read, and returns
+the job's final result.  Jobs with event-time windows then close the
+windows still open, since a finite replay has no later events to close
+them.  Passing the same ``root`` again resumes from its checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from learnpulse.operators import focus as FO
+from learnpulse.operators import learning as L
+from learnpulse.session import configure, work_dir
+from learnpulse.sources.tables import read_table_stream
+from learnpulse.streaming.focus_stream import FocusStream
+from learnpulse.streaming.learning_stream import LearningStream
+from learnpulse.streaming.live import (
+    ActivityIngestStream,
+    InsightLogIngestStream,
+    LiveAlertFeed,
+    LiveKpis,
+    LiveLeaderboard,
+    LiveSectionState,
+)
+from learnpulse.streaming.microbatch import run_available
+
+
+def _run(spark, base_dir, table, processor, root, max_files_per_trigger, name):
+    configure(spark)
+    stream = read_table_stream(spark, base_dir, table, max_files_per_trigger)
+    run_available(stream, processor.process, f"{root}/_checkpoint", name)
+
+
+def focus_insights_stream(
+    spark: SparkSession,
+    base_dir: str,
+    size: str = FO.DEFAULT_WINDOW,
+    delay_seconds: float = 0.0,
+    max_files_per_trigger: int | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """The focus job over focus_messages read as a stream; returns every emitted insight."""
+    root = root or work_dir(spark, "focus_insights_stream")
+    job = FocusStream(spark, root, size, delay_seconds)
+    _run(spark, base_dir, "focus_messages", job, root, max_files_per_trigger, None)
+    job.finish()
+    return job.insights()
+
+
+def learning_insights_stream(
+    spark: SparkSession,
+    base_dir: str,
+    delay_seconds: float = 5.0,
+    max_files_per_trigger: int | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """The learning job over activity_messages read as a stream; returns every emitted result."""
+    root = root or work_dir(spark, "learning_insights_stream")
+    job = LearningStream(spark, root, L.SUMMARY_WINDOW, L.ALERT_WINDOW, L.ALERT_SLIDE, delay_seconds)
+    _run(spark, base_dir, "activity_messages", job, root, max_files_per_trigger, None)
+    job.finish()
+    return job.insights()
+
+
+def activity_ingest_stream(
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None, root: str | None = None
+) -> DataFrame:
+    """Stamped activity messages published from activity_submissions read as a stream."""
+    root = root or work_dir(spark, "activity_ingest_stream")
+    job = ActivityIngestStream(spark, root)
+    _run(spark, base_dir, "activity_submissions", job, root, max_files_per_trigger, None)
+    return job.published()
+
+
+def insight_log_ingest_stream(
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None, root: str | None = None
+) -> DataFrame:
+    """The insight log built from insight_messages read as a stream."""
+    root = root or work_dir(spark, "insight_log_ingest_stream")
+    job = InsightLogIngestStream(spark, root)
+    _run(spark, base_dir, "insight_messages", job, root, max_files_per_trigger, None)
+    return job.log()
+
+
+def live_kpis_stream(
+    spark: SparkSession,
+    base_dir: str,
+    lookback_seconds: int = 60,
+    max_files_per_trigger: int | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Headline figures after the whole insight_log has streamed in."""
+    root = root or work_dir(spark, "live_kpis_stream")
+    job = LiveKpis(spark, root, lookback_seconds)
+    _run(spark, base_dir, "insight_log", job, root, max_files_per_trigger, None)
+    return job.current()
+
+
+def live_leaderboard_stream(
+    spark: SparkSession, base_dir: str, k: int = 5, max_files_per_trigger: int | None = None, root: str | None = None
+) -> DataFrame:
+    root = root or work_dir(spark, "live_leaderboard_stream")
+    job = LiveLeaderboard(spark, root, k)
+    _run(spark, base_dir, "insight_log", job, root, max_files_per_trigger, None)
+    return job.current()
+
+
+def live_alert_feed_stream(
+    spark: SparkSession, base_dir: str, k: int = 10, max_files_per_trigger: int | None = None, root: str | None = None
+) -> DataFrame:
+    root = root or work_dir(spark, "live_alert_feed_stream")
+    job = LiveAlertFeed(spark, root, k)
+    _run(spark, base_dir, "insight_log", job, root, max_files_per_trigger, None)
+    return job.current()
+
+
+def live_section_state_stream(
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None, root: str | None = None
+) -> DataFrame:
+    root = root or work_dir(spark, "live_section_state_stream")
+    job = LiveSectionState(spark, root)
+    _run(spark, base_dir, "insight_messages", job, root, max_files_per_trigger, None)
+    return job.current()
