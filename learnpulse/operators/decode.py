@@ -98,12 +98,26 @@ def stage_focus_messages(focus_messages: DataFrame) -> DataFrame:
     return _focus_fields(classify(focus_messages))
 
 
+def rows_where(df: DataFrame, condition, columns: list) -> DataFrame:
+    """Rows meeting ``condition``, with ``columns``, each expression evaluated once.
+
+    A filter on the decode outcome would be pushed below the preceding
+    projections (and below a repartition), inlining the JSON parse into the
+    predicate: every message would be parsed twice, the first time before
+    the rows are spread.  Exploding a zero-or-one element array keeps the
+    outcome and the decoded fields in one projection.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    packed = F.when(condition, F.array(F.struct(*cols)))
+    return df.select(F.explode(packed).alias("_row")).select("_row.*")
+
+
 def events_of(staged: DataFrame, columns: list[str]) -> DataFrame:
-    return staged.filter(F.col("reason").isNull()).select(*columns)
+    return rows_where(staged, F.col("reason").isNull(), columns)
 
 
 def quarantine_of(staged: DataFrame) -> DataFrame:
-    return staged.filter(F.col("reason").isNotNull()).select(*ENVELOPE, "value", "reason")
+    return rows_where(staged, F.col("reason").isNotNull(), [*ENVELOPE, "value", "reason"])
 
 
 def decode_focus_events(focus_messages: DataFrame) -> DataFrame:
@@ -127,10 +141,12 @@ def focus_field_report(focus_messages: DataFrame) -> DataFrame:
     One scan with conditional counts, then the 21 counts are unpivoted into
     seven rows (always seven, zeros included).
     """
-    classified = classify(focus_messages).filter(F.col("reason").isNull())
+    classified = classify(focus_messages)
     doc = F.col("_doc")
-    checks = classified.select(
-        *[J.type_check(J.field(doc, name), kind).alias(name) for name, kind in FOCUS_FIELD_TYPES]
+    checks = rows_where(
+        classified,
+        F.col("reason").isNull(),
+        [J.type_check(J.field(doc, name), kind).alias(name) for name, kind in FOCUS_FIELD_TYPES],
     )
     aggs = []
     for name, _ in FOCUS_FIELD_TYPES:
@@ -233,7 +249,13 @@ def quarantine_activity_messages(activity_messages: DataFrame) -> DataFrame:
 
     The envelope ``event_time`` is reported, as read from the topic.
     """
-    staged = stage_activity_messages(activity_messages)
-    return staged.filter(F.col("reason").isNotNull()).select(
-        "seq", "kafka_partition", "kafka_offset", F.col("arrival_time").alias("event_time"), "value", "reason"
+    return activity_quarantine_of(stage_activity_messages(activity_messages))
+
+
+def activity_quarantine_of(staged: DataFrame) -> DataFrame:
+    """Rejected rows of staged activity messages, with the envelope time as read."""
+    return rows_where(
+        staged,
+        F.col("reason").isNotNull(),
+        ["seq", "kafka_partition", "kafka_offset", F.col("arrival_time").alias("event_time"), "value", "reason"],
     )

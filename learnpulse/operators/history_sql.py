@@ -279,3 +279,30 @@ FROM (
     FROM focus_messages
 ) WHERE max_before IS NOT NULL AND event_time < max_before
 """
+
+SECTION_FOCUS_DAILY_SQL = """
+WITH keyed AS (
+    SELECT section_id, (created_at AT TIME ZONE 'UTC')::DATE AS day, type, focus_index, trend, severity
+    FROM insight_log WHERE type = 'SECTION_ANALYTICS' AND section_id IS NOT NULL
+    UNION ALL
+    SELECT section AS section_id, (created_at AT TIME ZONE 'UTC')::DATE AS day, type, focus_index, trend, severity
+    FROM insight_log WHERE type = 'MENTOR_ALERT' AND section IS NOT NULL
+)
+SELECT section_id, day,
+       count(*) FILTER (WHERE type = 'SECTION_ANALYTICS')::BIGINT AS section_windows,
+       avg(focus_index) FILTER (WHERE type = 'SECTION_ANALYTICS') AS mean_focus_index,
+       count(*) FILTER (WHERE type = 'SECTION_ANALYTICS' AND trend = 'DECLINING')::BIGINT AS declining_windows,
+       count(*) FILTER (WHERE type = 'MENTOR_ALERT')::BIGINT AS mentor_alerts,
+       count(*) FILTER (WHERE type = 'MENTOR_ALERT' AND severity = 'CRITICAL')::BIGINT AS critical_alerts
+FROM keyed GROUP BY section_id, day
+"""
+
+MENTOR_ALERT_LOAD_DAILY_SQL = """
+SELECT mentor_id, (created_at AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS alerts,
+       count(*) FILTER (WHERE severity = 'CRITICAL')::BIGINT AS critical,
+       count(*) FILTER (WHERE severity = 'WARNING')::BIGINT AS warning,
+       count(DISTINCT section)::BIGINT AS sections
+FROM insight_log
+WHERE type = 'MENTOR_ALERT' AND mentor_id IS NOT NULL
+GROUP BY 1, 2
+"""

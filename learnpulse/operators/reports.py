@@ -94,3 +94,59 @@ def weak_topic_counts(summaries: DataFrame) -> DataFrame:
     return named.groupBy("weak_topic").agg(
         F.count(F.lit(1)).alias("summaries"), F.count_distinct("user_id").cast("bigint").alias("users")
     )
+
+
+def section_focus_daily(log: DataFrame) -> DataFrame:
+    """Per section and UTC day: stored section windows, mean focus index, declines and mentor alerts.
+
+    Section records and alert records are unioned on (section id, day) and
+    counted with conditional aggregates: one shuffle, no join.
+    """
+    sections = log.filter((F.col("type") == S.SECTION) & F.col("section_id").isNotNull()).select(
+        F.col("section_id"), F.to_date("created_at").alias("day"), "type", "focus_index", "trend", "severity"
+    )
+    alerts = log.filter((F.col("type") == S.MENTOR_ALERT) & F.col("section").isNotNull()).select(
+        F.col("section").alias("section_id"), F.to_date("created_at").alias("day"), "type", "focus_index", "trend", "severity"
+    )
+    is_section = F.col("type") == S.SECTION
+    is_alert = F.col("type") == S.MENTOR_ALERT
+    return (
+        sections.unionByName(alerts)
+        .groupBy("section_id", "day")
+        .agg(
+            F.count_if(is_section).cast("bigint").alias("section_windows"),
+            F.avg(F.when(is_section, F.col("focus_index"))).alias("mean_focus_index"),
+            F.count_if(is_section & (F.col("trend") == S.DECLINING)).cast("bigint").alias("declining_windows"),
+            F.count_if(is_alert).cast("bigint").alias("mentor_alerts"),
+            F.count_if(is_alert & (F.col("severity") == S.CRITICAL)).cast("bigint").alias("critical_alerts"),
+        )
+    )
+
+
+def mentor_alert_load_daily(log: DataFrame) -> DataFrame:
+    """Per mentor and UTC day: alerts received by severity and the distinct sections they concern."""
+    alerts = log.filter((F.col("type") == S.MENTOR_ALERT) & F.col("mentor_id").isNotNull())
+    return alerts.groupBy("mentor_id", F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_if(F.col("severity") == S.CRITICAL).cast("bigint").alias("critical"),
+        F.count_if(F.col("severity") == S.WARNING).cast("bigint").alias("warning"),
+        F.count_distinct("section").cast("bigint").alias("sections"),
+    )
+
+
+def topic_accuracy_daily(events: DataFrame) -> DataFrame:
+    """Per topic and UTC day of quiz events: quizzes, correct answers, accuracy percent and accounts."""
+    quizzes = events.filter((F.col("event_type") == S.QUIZ_EVENT) & F.col("topic").isNotNull())
+    agg = quizzes.groupBy("topic", F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("quizzes"),
+        F.count_if(F.col("is_correct")).cast("bigint").alias("correct"),
+        F.count_distinct("user_id").cast("bigint").alias("accounts"),
+    )
+    return agg.select(
+        "topic",
+        "day",
+        "quizzes",
+        "correct",
+        S.round2(S.ratio(F.col("correct"), F.col("quizzes")) * F.lit(100.0)).alias("accuracy"),
+        "accounts",
+    )

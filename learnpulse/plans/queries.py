@@ -25,12 +25,23 @@ from learnpulse.operators import reports as R
 from learnpulse.plans import batch as B
 from learnpulse.session import configure, work_dir
 from learnpulse.sources import log_table as LT
-from learnpulse.sources.tables import read_table
+from learnpulse.sources.tables import read_table, spread
+
+# Unique keys used to spread raw tables that arrive as few partitions.
+SPREAD_KEYS = {
+    "focus_messages": ["seq"],
+    "activity_messages": ["kafka_partition", "kafka_offset"],
+    "insight_messages": ["seq"],
+    "activity_submissions": ["submission_id"],
+}
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, base_dir, name)
+    df = read_table(spark, base_dir, name)
+    if name in SPREAD_KEYS:
+        df = spread(df, SPREAD_KEYS[name])
+    return df
 
 
 def _focus_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,9 +87,7 @@ def decode_activity_events(spark: SparkSession, base_dir: str) -> DataFrame:
     staged_path = f"{out}/staged"
     D.stage_activity_messages(_read(spark, base_dir, "activity_messages")).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    staged.filter(F.col("reason").isNotNull()).select(
-        "seq", "kafka_partition", "kafka_offset", F.col("arrival_time").alias("event_time"), "value", "reason"
-    ).write.parquet(f"{out}/quarantine")
+    D.activity_quarantine_of(staged).write.parquet(f"{out}/quarantine")
     return D.events_of(staged, D.ACTIVITY_EVENT_COLUMNS)
 
 
@@ -230,19 +239,6 @@ def insight_log_day_rebuild(spark: SparkSession, base_dir: str, day: str | None
     return LT.read_log(spark, log_path)
 
 
-def current_state_upsert(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
-    """Newest record per (level, entity), merged from the log in ``batches`` slices.
-
-    The slices split the log by a hash of insight_id; any split gives the
-    same final table, since the merge keeps the newest record per key.
-    """
-    out = work_dir(spark, "current_state_upsert")
-    log = _log(spark, base_dir)
-    slice_of = F.abs(F.xxhash64("insight_id")) % F.lit(batches)
-    parts = [log.filter(slice_of == i) for i in range(batches)]
-    return spark.read.parquet(B.current_state_job(spark, parts, out))
-
-
 def split_insights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route the log into four typed outputs (written); returns the routing index."""
     out = work_dir(spark, "split_insights")
@@ -366,3 +362,18 @@ def mentor_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_insight_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.duplicate_insight_records(_log(spark, base_dir))
+
+
+# ------------------------------------------------------------------ daily reports
+
+
+def section_focus_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.section_focus_daily(_log(spark, base_dir))
+
+
+def mentor_alert_load_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.mentor_alert_load_daily(_log(spark, base_dir))
+
+
+def topic_accuracy_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.topic_accuracy_daily(_activity_events(spark, base_dir))

@@ -100,6 +100,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a table read as few partitions over the session's parallelism.
+
+    A large file with one row group is read by one task, and message
+    parsing would run in that task alone.  Hash partitioning on a unique
+    key gives every core an equal share; a retried task sees the same rows.
+    Inputs already split at least that finely are returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def read_table_stream(
     spark: SparkSession,
     base_dir: str,

@@ -26,6 +26,7 @@ from learnpulse.functions.ordering import latest_by
 from learnpulse.operators import decode as D
 from learnpulse.operators import focus as FO
 from learnpulse.operators import messages as M
+from learnpulse.sources.tables import spread
 from learnpulse.streaming.microbatch import VersionedStore
 
 CLOCK = "max_event_us bigint"
@@ -208,7 +209,7 @@ class FocusStream:
         store = self.store
         prev = store.last_complete(before=batch_id)
         staged_path = store.out_path("staged", batch_id)
-        D.stage_focus_messages(batch).write.mode("overwrite").parquet(staged_path)
+        D.stage_focus_messages(spread(batch, ["seq"])).write.mode("overwrite").parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
         store.write_out("quarantine", batch_id, D.quarantine_of(staged))
 

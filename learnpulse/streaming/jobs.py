@@ -20,6 +20,7 @@ from learnpulse.streaming.focus_stream import FocusStream
 from learnpulse.streaming.learning_stream import LearningStream
 from learnpulse.streaming.live import (
     ActivityIngestStream,
+    CurrentStateUpsert,
     InsightLogIngestStream,
     LiveAlertFeed,
     LiveKpis,
@@ -125,3 +126,13 @@ def live_section_state_stream(
     job = LiveSectionState(spark, root)
     _run(spark, base_dir, "insight_messages", job, root, max_files_per_trigger, None)
     return job.current()
+
+
+def current_state_upsert(
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None, root: str | None = None
+) -> DataFrame:
+    """The current-state table after merging every batch of insight_log read as a stream."""
+    root = root or work_dir(spark, "current_state_upsert")
+    job = CurrentStateUpsert(spark, root)
+    _run(spark, base_dir, "insight_log", job, root, max_files_per_trigger, None)
+    return job.current()

@@ -21,6 +21,7 @@ from learnpulse.functions import scoring as S
 from learnpulse.operators import decode as D
 from learnpulse.operators import learning as L
 from learnpulse.operators import messages as M
+from learnpulse.sources.tables import spread
 from learnpulse.streaming.microbatch import VersionedStore
 
 CLOCK = "max_event_us bigint"
@@ -135,14 +136,12 @@ class LearningStream:
         store = self.store
         prev = store.last_complete(before=batch_id)
         staged_path = store.out_path("staged", batch_id)
-        D.stage_activity_messages(batch).write.mode("overwrite").parquet(staged_path)
+        D.stage_activity_messages(spread(batch, D.MESSAGE_KEY)).write.mode("overwrite").parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
         store.write_out(
             "quarantine",
             batch_id,
-            staged.filter(F.col("reason").isNotNull()).select(
-                "seq", "kafka_partition", "kafka_offset", F.col("arrival_time").alias("event_time"), "value", "reason"
-            ),
+            D.activity_quarantine_of(staged),
         )
         events = D.events_of(staged, D.ACTIVITY_EVENT_COLUMNS)
         clock = store.read_state("clock", prev, CLOCK).first()

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from learnpulse.functions import scoring as S
 from learnpulse.functions.ordering import latest_by
+from learnpulse.operators import history as H
 from learnpulse.operators import decode as D
 from learnpulse.operators import ingest as I
 from learnpulse.sources import log_table as LT
-from learnpulse.sources.tables import INSIGHT_LOG_COLUMNS
+from learnpulse.sources.tables import INSIGHT_LOG_COLUMNS, spread
 from learnpulse.streaming.microbatch import VersionedStore
 
 STAMPED = "submission_id bigint, user_id string, event_time timestamp, value string"
@@ -51,7 +52,7 @@ class InsightLogIngestStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
         parsed_path = store.out_path("parsed", batch_id)
-        I.parse_insight_messages(batch).write.mode("overwrite").parquet(parsed_path)
+        I.parse_insight_messages(spread(batch, ["seq"])).write.mode("overwrite").parquet(parsed_path)
         parsed = self.spark.read.parquet(parsed_path)
         store.write_out(
             "log",
@@ -230,7 +231,11 @@ class LiveSectionState:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
         prev = store.last_complete(before=batch_id)
-        parsed = I.parse_insight_messages(batch, created_from_message_time=True).filter(F.col("reason").isNull())
+        parsed = D.rows_where(
+            I.parse_insight_messages(batch, created_from_message_time=True),
+            F.col("reason").isNull(),
+            ["type", "section_id", "department", "seq", "created_at", "focus_index"],
+        )
         entity = F.when(F.col("type") == S.SECTION, F.col("section_id")).when(
             F.col("type") == S.DEPARTMENT, F.col("department")
         )
@@ -253,3 +258,27 @@ class LiveSectionState:
         if last is None:
             return self.spark.createDataFrame([], SECTION_STATE)
         return self.spark.read.schema(SECTION_STATE).parquet(self.store.state_path("state", last))
+
+
+CURRENT_STATE = "level string, entity string, insight_id string, created_at timestamp"
+
+
+class CurrentStateUpsert:
+    """Newest record per (level, entity), merged from log batches in any split or order."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.store = VersionedStore(spark, root)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        store = self.store
+        prev = store.last_complete(before=batch_id)
+        state = store.read_state("state", prev, CURRENT_STATE) if prev is not None else None
+        store.write_state("state", batch_id, H.merge_current_state(state, batch))
+        store.commit(batch_id)
+
+    def current(self) -> DataFrame:
+        last = self.store.last_complete()
+        if last is None:
+            return self.spark.createDataFrame([], CURRENT_STATE)
+        return self.spark.read.schema(CURRENT_STATE).parquet(self.store.state_path("state", last))

@@ -22,7 +22,6 @@ CASES = {
     "latest_section_state": HS.LATEST_SECTION_STATE_SQL,
     "latest_department_state": HS.LATEST_DEPARTMENT_STATE_SQL,
     "latest_user_insight": HS.LATEST_USER_INSIGHT_SQL,
-    "current_state_upsert": HS.CURRENT_STATE_SQL,
     "split_insights": HS.SPLIT_INDEX_SQL,
     "recent_section_insights": HS.RECENT_SECTION_INSIGHTS_SQL,
     "section_roster": HS.SECTION_ROSTER_SQL,
@@ -39,6 +38,8 @@ CASES = {
     "insight_log_dedup": HS.INSIGHT_LOG_DEDUP_SQL,
     "producer_retry_duplicates": HS.PRODUCER_RETRY_DUPLICATES_SQL,
     "late_focus_events": HS.LATE_FOCUS_EVENTS_SQL,
+    "section_focus_daily": HS.SECTION_FOCUS_DAILY_SQL,
+    "mentor_alert_load_daily": HS.MENTOR_ALERT_LOAD_DAILY_SQL,
 }
 
 
@@ -51,3 +52,13 @@ def tables(request, data_root):
 def test_matches_reference(spark, tables, name):
     con = duckdb_over(tables)
     assert diff(getattr(Q, name)(spark, tables), con, CASES[name]) == ""
+
+
+def test_current_state_upsert_any_split(spark, tables, tmp_path):
+    from tests.test_streams import split_table
+    from learnpulse.streaming import jobs as SJ
+
+    con = duckdb_over(tables)
+    base = split_table(tables, "insight_log", 3, str(tmp_path), order="insight_id")
+    state = SJ.current_state_upsert(spark, base, max_files_per_trigger=1)
+    assert diff(state, con, HS.CURRENT_STATE_SQL) == ""

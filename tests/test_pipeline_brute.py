@@ -151,3 +151,22 @@ def test_late_activity_events_match(spark, tables, activity):
     decoded = D.decode_activity_events(read_table(spark, tables, "activity_messages"))
     got = A.late_rows(decoded, 5.0, block_size=1000)
     assert as_rows(got, ["seq", "max_before", "lateness_us"]) == as_expected(expected, ["seq", "max_before", "lateness_us"])
+
+
+def test_topic_accuracy_daily_matches(spark, tables, activity):
+    groups = {}
+    for e in activity[0]:
+        if e["event_type"] != "quiz_result" or e["topic"] is None:
+            continue
+        day = brute.from_micros(e["event_time"]).date()
+        g = groups.setdefault((e["topic"], day), [0, 0, set()])
+        g[0] += 1
+        g[1] += 1 if e["is_correct"] else 0
+        g[2].add(e["user_id"])
+    expected = [
+        dict(topic=t, day=d, quizzes=n, correct=c, accuracy=brute.half_up(c / n * 100.0, 2), accounts=len(u))
+        for (t, d), (n, c, u) in groups.items()
+    ]
+    events = D.decode_activity_events(read_table(spark, tables, "activity_messages"))
+    cols = ["topic", "day", "quizzes", "correct", "accuracy", "accounts"]
+    assert as_rows(R.topic_accuracy_daily(events), cols) == as_expected(expected, cols)
