@@ -240,10 +240,16 @@ def top_department(log: DataFrame) -> DataFrame:
 
 def dashboard_summary(log: DataFrame, as_of=None, lookback_seconds: int = 60) -> DataFrame:
     """Headline figures plus the best department, one row."""
-    kpis = global_kpis(log, as_of, lookback_seconds).withColumn("_one", F.lit(1))
-    best = top_department(log).withColumn("_one", F.lit(1))
-    # Both sides are exactly one row; the constant key makes it a plain equi-join.
-    return kpis.join(best, "_one").select("total_active", "global_focus_percent", "at_risk_count", "top_department")
+    kpis = global_kpis(log, as_of, lookback_seconds).select("total_active", "global_focus_percent", "at_risk_count")
+    best = top_department(log)
+    # Two one-row frames side by side: union them and keep each column's one value.
+    both = kpis.unionByName(best, allowMissingColumns=True)
+    return both.agg(
+        F.max("total_active").alias("total_active"),
+        F.max("global_focus_percent").alias("global_focus_percent"),
+        F.max("at_risk_count").alias("at_risk_count"),
+        F.max("top_department").alias("top_department"),
+    )
 
 
 def daily_engagement_kpis(log: DataFrame) -> DataFrame:

@@ -117,21 +117,25 @@ class LiveKpis:
         recent = store.write_state("recent_at_risk", batch_id, recent)
         store.write_state("clock", batch_id, self.spark.range(1).select(F.lit(new_max).cast("bigint").alias("max_created_us")))
 
-        total_active = students.agg(F.count(F.lit(1)).alias("total_active"))
-        index = sums.select(
-            F.coalesce(F.col("total") / F.col("n"), F.lit(0.0)).alias("global_focus_index"), F.lit(1).alias("_one")
-        )
-        at_risk = recent.agg(F.count(F.lit(1)).alias("at_risk_count")).withColumn("_one", F.lit(1))
-        row = (
-            total_active.withColumn("_one", F.lit(1))
-            .join(index, "_one")
-            .join(at_risk, "_one")
-            .select(
-                F.col("total_active").cast("bigint"),
-                "global_focus_index",
-                S.half_up_whole(F.col("global_focus_index")).alias("global_focus_percent"),
-                F.col("at_risk_count").cast("bigint"),
+        parts = (
+            students.agg(F.count(F.lit(1)).alias("total_active"))
+            .unionByName(
+                sums.select(F.coalesce(F.col("total") / F.col("n"), F.lit(0.0)).alias("global_focus_index")),
+                allowMissingColumns=True,
             )
+            .unionByName(recent.agg(F.count(F.lit(1)).alias("at_risk_count")), allowMissingColumns=True)
+        )
+        # Three one-row frames: keep each column's one value.
+        one = parts.agg(
+            F.coalesce(F.max("total_active"), F.lit(0)).alias("total_active"),
+            F.coalesce(F.max("global_focus_index"), F.lit(0.0)).alias("global_focus_index"),
+            F.coalesce(F.max("at_risk_count"), F.lit(0)).alias("at_risk_count"),
+        )
+        row = one.select(
+            F.col("total_active").cast("bigint"),
+            "global_focus_index",
+            S.half_up_whole(F.col("global_focus_index")).alias("global_focus_percent"),
+            F.col("at_risk_count").cast("bigint"),
         )
         store.write_out("kpis", batch_id, row)
         store.commit(batch_id)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from learnpulse.plans import queries as Q
 from learnpulse.sources.tables import INSIGHT_LOG_COLUMNS
 from tests import brute
+from tests.compare import spark_rows
 
 UTC = dt.timezone.utc
 
@@ -126,16 +127,14 @@ def test_day_rebuild_touches_one_day(spark, tables):
     rebuilt = Q.insight_log_day_rebuild(spark, tables, day)
     focus_types = ["STUDENT", "SECTION_ANALYTICS", "DEPARTMENT_ANALYTICS", "MENTOR_ALERT"]
     on_day = (F.to_date("created_at") == F.lit(day).cast("date")) & F.col("type").isin(focus_types)
-    untouched_before = Counter(tuple(r) for r in log.filter(~on_day).select(*INSIGHT_LOG_COLUMNS).collect())
-    untouched_after = Counter(tuple(r) for r in rebuilt.filter(~on_day).select(*INSIGHT_LOG_COLUMNS).collect())
+    untouched_before = spark_rows(log.filter(~on_day).select(*INSIGHT_LOG_COLUMNS))
+    untouched_after = spark_rows(rebuilt.filter(~on_day).select(*INSIGHT_LOG_COLUMNS))
     assert untouched_after == untouched_before
     fresh = Q.insight_log_backfill(spark, tables).filter(
         F.col("type").isin(focus_types) & (F.to_date("window_end") == F.lit(day).cast("date"))
     )
     content = [c for c in INSIGHT_LOG_COLUMNS if c != "insight_id"]
-    assert Counter(tuple(r) for r in rebuilt.filter(on_day).select(*content).collect()) == Counter(
-        tuple(r) for r in fresh.select(*content).collect()
-    )
+    assert spark_rows(rebuilt.filter(on_day).select(*content)) == spark_rows(fresh.select(*content))
 
 
 def test_approx_active_students_within_bound(spark, tables):

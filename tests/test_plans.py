@@ -93,6 +93,10 @@ def test_history_scans_prune_columns(spark, sample):
     assert "user_id" not in scan
 
 
-def test_json_parsed_once_per_message(spark, sample):
-    plan = plan_of(Q.student_windows(spark, sample))
-    assert plan.count("parseJson") == 1
+def test_json_parsed_by_one_operator_after_the_spread(spark, sample):
+    lines = plan_of(Q.student_windows(spark, sample)).splitlines()
+    parsing = [i for i, line in enumerate(lines) if "parseJson" in line]
+    assert len(parsing) == 1
+    assert lines[parsing[0]].lstrip(" :+-").startswith("Project")
+    exchange = next(i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line)
+    assert parsing[0] < exchange
