@@ -77,9 +77,12 @@ def _is_integral(kind: Column) -> Column:
     return (kind == INTEGER) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
-def as_text(value: Column, default: str | None) -> Column:
-    """Lenient text read of a VARIANT value; ``default`` when absent."""
-    kind = json_type(value)
+def as_text(value: Column, default: str | None, kind: Column | None = None) -> Column:
+    """Lenient text read of a VARIANT value; ``default`` when absent.
+
+    ``kind`` is the value's ``json_type`` when already computed.
+    """
+    kind = json_type(value) if kind is None else kind
     text = (
         F.when(kind == STRING, F.variant_get(value, "$", "string"))
         .when(kind == NULL, F.lit("null"))
@@ -100,28 +103,33 @@ def parse_number_text(text: Column) -> Column:
     return F.coalesce(dec, dbl)
 
 
-def as_long(value: Column, default: int) -> Column:
-    """Lenient 64-bit integer read of a VARIANT value; ``default`` when absent."""
-    kind = json_type(value)
+def as_long(value: Column, default: int, true_as_one: bool = True, kind: Column | None = None) -> Column:
+    """Lenient 64-bit integer read of a VARIANT value; ``default`` when absent.
+
+    ``true_as_one`` reads the JSON literal ``true`` as 1 (focus events);
+    without it every boolean reads as 0 (activity durations).
+    """
+    kind = json_type(value) if kind is None else kind
     number = (
         F.when(_is_integral(kind), F.try_variant_get(value, "$", "bigint"))
         .when(_is_fractional(kind), F.try_variant_get(value, "$", "bigint"))
         .when(kind == STRING, parse_number_text(F.variant_get(value, "$", "string")))
-        .when(kind == BOOLEAN, F.when(F.variant_get(value, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)))
     )
+    if true_as_one:
+        number = number.when(kind == BOOLEAN, F.when(F.variant_get(value, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)))
     return F.when(value.isNull(), F.lit(default).cast("bigint")).otherwise(
         F.coalesce(number.cast("bigint"), F.lit(0).cast("bigint"))
     )
 
 
-def as_int(value: Column, default: int) -> Column:
+def as_int(value: Column, default: int, kind: Column | None = None) -> Column:
     """As ``as_long``, narrowed to a 32-bit integer (0 when out of range)."""
-    return F.coalesce(as_long(value, default).try_cast("int"), F.lit(0))
+    return F.coalesce(as_long(value, default, kind=kind).try_cast("int"), F.lit(0))
 
 
-def as_flag(value: Column, default: bool = False) -> Column:
+def as_flag(value: Column, default: bool = False, kind: Column | None = None) -> Column:
     """Lenient boolean read of a VARIANT value; ``default`` when absent."""
-    kind = json_type(value)
+    kind = json_type(value) if kind is None else kind
     flag = (
         F.when(kind == BOOLEAN, F.variant_get(value, "$", "boolean"))
         .when(_is_integral(kind), F.try_variant_get(value, "$", "decimal(38,0)") != 0)

@@ -67,24 +67,42 @@ FOCUS_EVENT_COLUMNS = ENVELOPE + [name for name, _ in FOCUS_FIELD_TYPES]
 STAGED_EXTRA = ["value", "reason"]
 
 
+def _with_kinds(df: DataFrame, names: list[str]) -> DataFrame:
+    """Add each field's JSON type (``_k_<name>``) in its own projection.
+
+    Keeping the type names apart from the coercions keeps every generated
+    method small; the coercions then only compare strings.
+    """
+    return df.select("*", *[J.json_type(F.col("_f_" + n)).alias("_k_" + n) for n in names])
+
+
 def _focus_fields(classified: DataFrame) -> DataFrame:
     doc = F.col("_doc")
+    names = [name for name, _ in FOCUS_FIELD_TYPES]
     with_fields = classified.select(
         *ENVELOPE,
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-        *[J.field(doc, name).alias("_f_" + name) for name, _ in FOCUS_FIELD_TYPES],
+        *[J.field(doc, name).alias("_f_" + name) for name in names],
     )
-    return with_fields.select(
+    typed = _with_kinds(with_fields, names)
+
+    def v(n):
+        return F.col("_f_" + n)
+
+    def k(n):
+        return F.col("_k_" + n)
+
+    return typed.select(
         *ENVELOPE,
         *STAGED_EXTRA,
-        J.as_text(F.col("_f_user_id"), FOCUS_TEXT_DEFAULTS["user_id"]).alias("user_id"),
-        J.as_text(F.col("_f_department"), FOCUS_TEXT_DEFAULTS["department"]).alias("department"),
-        J.as_int(F.col("_f_year"), FOCUS_YEAR_DEFAULT).alias("year"),
-        J.as_text(F.col("_f_section"), FOCUS_TEXT_DEFAULTS["section"]).alias("section"),
-        J.as_text(F.col("_f_mentor_id"), FOCUS_TEXT_DEFAULTS["mentor_id"]).alias("mentor_id"),
-        J.as_long(F.col("_f_time_spent"), FOCUS_TIME_DEFAULT).alias("time_spent"),
-        J.as_flag(F.col("_f_correct"), FOCUS_CORRECT_DEFAULT).alias("correct"),
+        J.as_text(v("user_id"), FOCUS_TEXT_DEFAULTS["user_id"], k("user_id")).alias("user_id"),
+        J.as_text(v("department"), FOCUS_TEXT_DEFAULTS["department"], k("department")).alias("department"),
+        J.as_int(v("year"), FOCUS_YEAR_DEFAULT, k("year")).alias("year"),
+        J.as_text(v("section"), FOCUS_TEXT_DEFAULTS["section"], k("section")).alias("section"),
+        J.as_text(v("mentor_id"), FOCUS_TEXT_DEFAULTS["mentor_id"], k("mentor_id")).alias("mentor_id"),
+        J.as_long(v("time_spent"), FOCUS_TIME_DEFAULT, kind=k("time_spent")).alias("time_spent"),
+        J.as_flag(v("correct"), FOCUS_CORRECT_DEFAULT, k("correct")).alias("correct"),
     )
 
 
@@ -197,33 +215,34 @@ ACTIVITY_EVENT_COLUMNS = [
 
 def _activity_fields(classified: DataFrame) -> DataFrame:
     doc = F.col("_doc")
+    names = ["user_id", "event_type", "topic", "is_correct", "duration", "timestamp"]
     staged = classified.select(
         *ENVELOPE,
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-        J.field(doc, "user_id").alias("_user_id"),
-        J.field(doc, "event_type").alias("_event_type"),
-        J.field(doc, "topic").alias("_topic"),
-        J.field(doc, "is_correct").alias("_is_correct"),
-        J.field(doc, "duration").alias("_duration"),
-        J.field(doc, "timestamp").alias("_timestamp"),
-    )
-    stamped = F.when(
-        J.json_type(F.col("_timestamp")) == J.STRING,
-        F.variant_get(F.col("_timestamp"), "$", "string").try_cast("timestamp"),
+        *[J.field(doc, name).alias("_f_" + name) for name in names],
     )
-    return staged.select(
+    typed = _with_kinds(staged, names)
+
+    def v(n):
+        return F.col("_f_" + n)
+
+    def k(n):
+        return F.col("_k_" + n)
+
+    stamped = F.when(k("timestamp") == J.STRING, F.variant_get(v("timestamp"), "$", "string").try_cast("timestamp"))
+    return typed.select(
         "seq",
         "kafka_partition",
         "kafka_offset",
         F.coalesce(stamped, F.col("event_time")).alias("event_time"),
         F.col("event_time").alias("arrival_time"),
         *STAGED_EXTRA,
-        J.as_text(F.col("_user_id"), None).alias("user_id"),
-        J.as_text(F.col("_event_type"), "").alias("event_type"),
-        J.as_text(F.col("_topic"), None).alias("topic"),
-        J.as_flag(F.col("_is_correct"), False).alias("is_correct"),
-        J.as_long(F.col("_duration"), 0).alias("duration"),
+        J.as_text(v("user_id"), None, k("user_id")).alias("user_id"),
+        J.as_text(v("event_type"), "", k("event_type")).alias("event_type"),
+        J.as_text(v("topic"), None, k("topic")).alias("topic"),
+        J.as_flag(v("is_correct"), False, k("is_correct")).alias("is_correct"),
+        J.as_long(v("duration"), 0, true_as_one=False, kind=k("duration")).alias("duration"),
     )
 
 

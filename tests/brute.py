@@ -64,12 +64,12 @@ def as_text(obj, key, default):
     return str(v)
 
 
-def as_long(obj, key, default):
+def as_long(obj, key, default, true_as_one=True):
     if key not in obj:
         return default
     v = obj[key]
     if isinstance(v, bool):
-        return 1 if v else 0
+        return 1 if (v and true_as_one) else 0
     if isinstance(v, int):
         return v
     if isinstance(v, float):
@@ -153,7 +153,7 @@ def decode_activity(rows):
                 event_type=as_text(obj, "event_type", ""),
                 topic=as_text(obj, "topic", None),
                 is_correct=as_flag(obj, "is_correct", False),
-                duration=as_long(obj, "duration", 0),
+                duration=as_long(obj, "duration", 0, true_as_one=False),
             )
         )
     return events, rejected

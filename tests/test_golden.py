@@ -156,6 +156,11 @@ def test_learning_summary_cases(spark):
     assert (row.accuracy, row.time_spent, row.engagement_score, row.weak_topic) == (0.0, 0, 10, "")
 
 
+def test_activity_duration_reads_booleans_as_zero(spark):
+    events = activity_rows(spark, [(T0, dict(event_type="time_spent", duration=True)), (T0, dict(event_type="time_spent", duration="75.9"))])
+    assert sorted(r.duration for r in events.collect()) == [0, 75]
+
+
 def test_low_engagement_cases(spark):
     lone = activity_rows(spark, [(T0, dict(event_type="login"))])
     assert L.low_engagement_alerts(lone).count() == 4
