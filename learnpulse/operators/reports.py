@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnpulse.functions import scoring as S
@@ -41,6 +41,62 @@ def at_risk_streaks(students_with_streak: DataFrame, min_windows: int = S.AT_RIS
     )
 
 
+def at_risk_recovery(students_with_streak: DataFrame, min_windows: int = S.AT_RISK_STREAK) -> DataFrame:
+    """Per at-risk streak: how long it lasted and how long the student took to reach high focus again.
+
+    A streak is a maximal run of at least ``min_windows`` adjacent low-accuracy
+    windows (as in ``at_risk_streaks``); the student is flagged at risk from its
+    ``min_windows``-th window on.  Recovery is the student's first HIGH_FOCUS
+    window after the streak: ``windows_to_recover`` counts the scored windows
+    after the streak up to and including it, ``recovery_seconds`` runs from the
+    streak's end to that window's start; both are null while the student has
+    not recovered.
+
+    The next high-focus window is a running minimum over the student's later
+    windows (newest first, so the frame grows incrementally), then each run is
+    one aggregate keyed by ``(user_id, _run)``: no self-join, and a student's
+    partition holds one row per window it was active in, not its raw events.
+    """
+    by_time = Window.partitionBy("user_id").orderBy("window_start")
+    later = (
+        Window.partitionBy("user_id")
+        .orderBy(F.col("window_start").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    high = F.col("status") == F.lit(S.HIGH_FOCUS)
+    rows = (
+        students_with_streak.withColumn("_pos", F.row_number().over(by_time))
+        .withColumn("_next_high_pos", F.min(F.when(high, F.col("_pos"))).over(later))
+        .withColumn("_next_high_start", F.min(F.when(high, F.col("window_start"))).over(later))
+    )
+    runs = (
+        rows.filter(F.col("_low_streak") > 0)
+        .groupBy("user_id", "_run")
+        .agg(
+            F.min("window_start").alias("streak_start"),
+            F.max("window_end").alias("streak_end"),
+            F.count(F.lit(1)).alias("windows"),
+            F.max("_pos").alias("_last_pos"),
+            F.max_by("_next_high_pos", F.col("_pos")).alias("_next_high_pos"),
+            F.max_by("_next_high_start", F.col("_pos")).alias("_next_high_start"),
+        )
+        .filter(F.col("windows") >= F.lit(min_windows))
+    )
+    recovered_at = F.col("_next_high_start")
+    return runs.select(
+        "user_id",
+        "streak_start",
+        "streak_end",
+        "windows",
+        (F.col("windows") - F.lit(min_windows - 1)).alias("at_risk_windows"),
+        recovered_at.alias("recovered_at"),
+        (F.col("_next_high_pos") - F.col("_last_pos")).cast("bigint").alias("windows_to_recover"),
+        ((F.unix_micros(recovered_at) - F.unix_micros(F.col("streak_end"))) / F.lit(1_000_000.0)).alias(
+            "recovery_seconds"
+        ),
+    )
+
+
 def student_risk_summary(students_with_streak: DataFrame) -> DataFrame:
     """Per student: windows, at-risk windows, longest low streak and the latest window's figures."""
     summary = students_with_streak.groupBy("user_id").agg(

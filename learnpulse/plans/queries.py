@@ -175,6 +175,10 @@ def at_risk_streaks(spark: SparkSession, base_dir: str, min_windows: int = S.AT_
     return R.at_risk_streaks(FO.student_insights(_focus_events(spark, base_dir), keep_streak=True), min_windows)
 
 
+def at_risk_recovery(spark: SparkSession, base_dir: str, min_windows: int = S.AT_RISK_STREAK) -> DataFrame:
+    return R.at_risk_recovery(FO.student_insights(_focus_events(spark, base_dir), keep_streak=True), min_windows)
+
+
 def student_risk_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.student_risk_summary(FO.student_insights(_focus_events(spark, base_dir), keep_streak=True))
 
@@ -251,11 +255,9 @@ def split_insights(spark: SparkSession, base_dir: str) -> DataFrame:
 def insight_json_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every focus and learning result as its topic's JSON message; written per topic."""
     out = work_dir(spark, "insight_json_messages")
-    focus = B.focus_job(spark, _read(spark, base_dir, "focus_messages"), f"{out}/focus")
-    learning = B.learning_job(spark, _read(spark, base_dir, "activity_messages"), f"{out}/learning")
-    messages = M.to_json_messages(
-        B.read_focus_insights(spark, focus.insights), B.read_learning_insights(spark, learning.insights)
-    )
+    _, focus = B.focus_results(spark, _read(spark, base_dir, "focus_messages"), f"{out}/focus")
+    _, learning = B.learning_results(spark, _read(spark, base_dir, "activity_messages"), f"{out}/learning")
+    messages = M.to_json_messages(B.read_focus_insights(spark, focus), B.read_learning_insights(spark, learning))
     path = f"{out}/messages"
     messages.write.partitionBy("topic").parquet(path)
     return spark.read.schema("type string, window_start timestamp, value string, topic string").parquet(path).select(

@@ -29,7 +29,6 @@ from learnpulse.operators import messages as M
 from learnpulse.sources.tables import spread
 from learnpulse.streaming.microbatch import VersionedStore
 
-CLOCK = "max_event_us bigint"
 OPEN_STUDENTS = "user_id string, window_start timestamp, window_end timestamp, events bigint, correct_events bigint, total_time bigint"
 OPEN_SECTIONS = (
     "department string, year int, section string, window_start timestamp, window_end timestamp, "
@@ -207,14 +206,14 @@ class FocusStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
+        if not store.begin(batch_id):
+            return
         prev = store.last_complete(before=batch_id)
-        staged_path = store.out_path("staged", batch_id)
-        D.stage_focus_messages(spread(batch, ["seq"])).write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
+        store.write_out("staged", batch_id, D.stage_focus_messages(spread(batch, ["seq"])))
+        staged = self.spark.read.parquet(store.out_path("staged", batch_id))
         store.write_out("quarantine", batch_id, D.quarantine_of(staged))
 
-        clock = store.read_state("clock", prev, CLOCK).first()
-        earlier_us = clock[0] if clock else None
+        earlier_us = store.clock_after(prev)
         batch_max = staged.agg(F.unix_micros(F.max("event_time"))).first()[0]
         events = D.events_of(staged, D.FOCUS_EVENT_COLUMNS)
         if earlier_us is not None:
@@ -231,17 +230,13 @@ class FocusStream:
         store = self.store
         prev = store.last_complete()
         batch_id = 0 if prev is None else prev + 1
+        store.begin(batch_id)
         empty = self.spark.createDataFrame([], FOCUS_EVENT_SCHEMA)
-        clock = store.read_state("clock", prev, CLOCK).first()
-        self._advance(batch_id, prev, empty, clock[0] if clock else None, close_all=True)
+        self._advance(batch_id, prev, empty, store.clock_after(prev), close_all=True)
 
     def _advance(self, batch_id: int, prev: int | None, events: DataFrame, new_max_us, close_all: bool) -> None:
         store = self.store
         s_new, c_new, d_new = self._partials(events)
-        students = self._merge_students(store.read_state("open_students", prev, OPEN_STUDENTS), s_new)
-        sections = self._merge_sections(store.read_state("open_sections", prev, OPEN_SECTIONS), c_new)
-        departments = self._merge_departments(store.read_state("open_departments", prev, OPEN_DEPARTMENTS), d_new)
-
         if close_all:
             closed_flag = F.lit(True)
         elif new_max_us is None:
@@ -250,18 +245,25 @@ class FocusStream:
             new_watermark = F.timestamp_micros(F.lit(new_max_us)) - _delay(self.delay_seconds)
             closed_flag = F.col("window_end") <= new_watermark
 
-        students = store.write_state("merged_students", batch_id, students)
-        sections = store.write_state("merged_sections", batch_id, sections)
-        departments = store.write_state("merged_departments", batch_id, departments)
+        def merged(name, schema, merge, incoming):
+            # One write per level: the merged partials, split by whether the window closed.
+            table = merge(store.read_state(name, prev, schema).filter(~F.col("window_closed")).drop("window_closed"), incoming)
+            return store.write_state(name, batch_id, table.withColumn("window_closed", closed_flag), ["window_closed"])
+
+        students = merged("students", OPEN_STUDENTS + ", window_closed boolean", self._merge_students, s_new)
+        sections = merged("sections", OPEN_SECTIONS + ", window_closed boolean", self._merge_sections, c_new)
+        departments = merged("departments", OPEN_DEPARTMENTS + ", window_closed boolean", self._merge_departments, d_new)
+        closed = F.col("window_closed")
 
         student_rows, last_students = continue_student_history(
-            FO.score_student_windows(students.filter(closed_flag)),
+            FO.score_student_windows(students.filter(closed).drop("window_closed")),
             store.read_state("last_students", prev, LAST_STUDENTS),
         )
         section_rows, last_sections = continue_section_history(
-            _section_scores(sections.filter(closed_flag)), store.read_state("last_sections", prev, LAST_SECTIONS)
+            _section_scores(sections.filter(closed).drop("window_closed")),
+            store.read_state("last_sections", prev, LAST_SECTIONS),
         )
-        department_rows = departments.filter(closed_flag).select(
+        department_rows = departments.filter(closed).select(
             "department",
             "window_start",
             "window_end",
@@ -273,16 +275,9 @@ class FocusStream:
         store.write_out("insights", batch_id, insights)
         written = self.spark.read.schema(INSIGHTS).parquet(store.out_path("insights", batch_id))
         store.write_out("messages", batch_id, M.to_json_messages(focus=written))
-
-        store.write_state("open_students", batch_id, students.filter(~closed_flag))
-        store.write_state("open_sections", batch_id, sections.filter(~closed_flag))
-        store.write_state("open_departments", batch_id, departments.filter(~closed_flag))
         store.write_state("last_students", batch_id, last_students)
         store.write_state("last_sections", batch_id, last_sections)
-        store.write_state(
-            "clock", batch_id, self.spark.range(1).select(F.lit(new_max_us).cast("bigint").alias("max_event_us"))
-        )
-        store.commit(batch_id)
+        store.commit(batch_id, new_max_us)
 
     # -------------------------------------------------------------- results
 

@@ -24,7 +24,6 @@ from learnpulse.operators import messages as M
 from learnpulse.sources.tables import spread
 from learnpulse.streaming.microbatch import VersionedStore
 
-CLOCK = "max_event_us bigint"
 SEEN = "kafka_partition int, kafka_offset bigint, event_time timestamp"
 OPEN_SUMMARIES = (
     "user_id string, window_start timestamp, window_end timestamp, n bigint, q bigint, k bigint, "
@@ -134,18 +133,18 @@ class LearningStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
+        if not store.begin(batch_id):
+            return
         prev = store.last_complete(before=batch_id)
-        staged_path = store.out_path("staged", batch_id)
-        D.stage_activity_messages(spread(batch, D.MESSAGE_KEY)).write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
+        store.write_out("staged", batch_id, D.stage_activity_messages(spread(batch, D.MESSAGE_KEY)))
+        staged = self.spark.read.parquet(store.out_path("staged", batch_id))
         store.write_out(
             "quarantine",
             batch_id,
             D.activity_quarantine_of(staged),
         )
         events = D.events_of(staged, D.ACTIVITY_EVENT_COLUMNS)
-        clock = store.read_state("clock", prev, CLOCK).first()
-        earlier_us = clock[0] if clock else None
+        earlier_us = store.clock_after(prev)
         batch_max = events.agg(F.unix_micros(F.max("event_time"))).first()[0]
 
         seen = store.read_state("seen", prev, SEEN)
@@ -165,30 +164,32 @@ class LearningStream:
         store = self.store
         prev = store.last_complete()
         batch_id = 0 if prev is None else prev + 1
-        clock = store.read_state("clock", prev, CLOCK).first()
+        store.begin(batch_id)
         empty = self.spark.createDataFrame([], ACTIVITY_EVENT_SCHEMA)
-        self._advance(batch_id, prev, empty, store.read_state("seen", prev, SEEN), clock[0] if clock else None, True)
+        self._advance(batch_id, prev, empty, store.read_state("seen", prev, SEEN), store.clock_after(prev), True)
 
     def _advance(self, batch_id, prev, fresh: DataFrame, seen: DataFrame, new_max_us, close_all: bool) -> None:
         store = self.store
         s_new, a_new = self._partials(fresh)
-        summaries = store.write_state(
-            "merged_summaries", batch_id, self._merge_summaries(store.read_state("open_summaries", prev, OPEN_SUMMARIES), s_new)
-        )
-        alerts = store.write_state(
-            "merged_alerts", batch_id, self._merge_alerts(store.read_state("open_alerts", prev, OPEN_ALERTS), a_new)
-        )
         if close_all:
-            closed = F.lit(True)
+            closed_flag = F.lit(True)
             keep_seen = F.lit(False)
         elif new_max_us is None:
-            closed = F.lit(False)
+            closed_flag = F.lit(False)
             keep_seen = F.lit(True)
         else:
             new_watermark = F.timestamp_micros(F.lit(new_max_us)) - _delay(self.delay_seconds)
-            closed = F.col("window_end") <= new_watermark
+            closed_flag = F.col("window_end") <= new_watermark
             keep_seen = F.col("event_time") >= new_watermark
 
+        def merged(name, schema, merge, incoming):
+            # One write per table: the merged partials, split by whether the window closed.
+            table = merge(store.read_state(name, prev, schema).filter(~F.col("window_closed")).drop("window_closed"), incoming)
+            return store.write_state(name, batch_id, table.withColumn("window_closed", closed_flag), ["window_closed"])
+
+        summaries = merged("summaries", OPEN_SUMMARIES + ", window_closed boolean", self._merge_summaries, s_new)
+        alerts = merged("alerts", OPEN_ALERTS + ", window_closed boolean", self._merge_alerts, a_new)
+        closed = F.col("window_closed")
         out = L.learning_insights(
             summarize_partials(summaries.filter(closed)),
             alerts.filter(closed & (F.col("n") < F.lit(S.LOW_ENGAGEMENT_MIN_EVENTS))).select(
@@ -198,18 +199,12 @@ class LearningStream:
         store.write_out("insights", batch_id, out)
         written = self.spark.read.schema(INSIGHTS).parquet(store.out_path("insights", batch_id))
         store.write_out("messages", batch_id, M.to_json_messages(learning=written))
-
-        store.write_state("open_summaries", batch_id, summaries.filter(~closed))
-        store.write_state("open_alerts", batch_id, alerts.filter(~closed))
         store.write_state(
             "seen",
             batch_id,
             seen.unionByName(fresh.select("kafka_partition", "kafka_offset", "event_time")).filter(keep_seen),
         )
-        store.write_state(
-            "clock", batch_id, self.spark.range(1).select(F.lit(new_max_us).cast("bigint").alias("max_event_us"))
-        )
-        store.commit(batch_id)
+        store.commit(batch_id, new_max_us)
 
     def insights(self) -> DataFrame:
         return self.store.read_out("insights", INSIGHTS)

@@ -34,9 +34,12 @@ class ActivityIngestStream:
         self.store = VersionedStore(spark, root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.write_out("quarantine", batch_id, I.quarantine_submissions(batch))
-        self.store.write_out("topic", batch_id, I.stamp_activity(batch))
-        self.store.commit(batch_id)
+        store = self.store
+        if not store.begin(batch_id):
+            return
+        store.write_out("quarantine", batch_id, I.quarantine_submissions(batch))
+        store.write_out("topic", batch_id, I.stamp_activity(batch))
+        store.commit(batch_id)
 
     def published(self) -> DataFrame:
         return self.store.read_out("topic", STAMPED)
@@ -51,9 +54,10 @@ class InsightLogIngestStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
-        parsed_path = store.out_path("parsed", batch_id)
-        I.parse_insight_messages(spread(batch, ["seq"])).write.mode("overwrite").parquet(parsed_path)
-        parsed = self.spark.read.parquet(parsed_path)
+        if not store.begin(batch_id):
+            return
+        store.write_out("parsed", batch_id, I.parse_insight_messages(spread(batch, ["seq"])))
+        parsed = self.spark.read.parquet(store.out_path("parsed", batch_id))
         store.write_out(
             "log",
             batch_id,
@@ -85,9 +89,11 @@ class LiveKpis:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
+        if not store.begin(batch_id):
+            return
         prev = store.last_complete(before=batch_id)
         rows = batch.select("type", "user_id", "focus_index", "is_at_risk", "created_at")
-        rows.write.mode("overwrite").parquet(store.out_path("staged", batch_id))
+        store.write_out("staged", batch_id, rows)
         rows = self.spark.read.parquet(store.out_path("staged", batch_id))
 
         students = (
@@ -144,7 +150,7 @@ class LiveKpis:
         last = self.store.last_complete()
         if last is None:
             return self.spark.createDataFrame([(0, 0.0, 0, 0)], KPI_ROW)
-        return self.spark.read.schema(KPI_ROW).parquet(self.store.out_path("kpis", last))
+        return self.store.read_committed_out("kpis", last, KPI_ROW)
 
 
 LEADER_STATE = "user_id string, created_at timestamp, insight_id string, focus_score int"
@@ -161,6 +167,8 @@ class LiveLeaderboard:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
+        if not store.begin(batch_id):
+            return
         prev = store.last_complete(before=batch_id)
         incoming = batch.filter((F.col("type") == S.STUDENT) & F.col("user_id").isNotNull()).select(
             "user_id", "created_at", "insight_id", "focus_score"
@@ -188,7 +196,7 @@ class LiveLeaderboard:
         last = self.store.last_complete()
         if last is None:
             return self.spark.createDataFrame([], LEADERBOARD)
-        return self.spark.read.schema(LEADERBOARD).parquet(self.store.out_path("leaderboard", last))
+        return self.store.read_committed_out("leaderboard", last, LEADERBOARD)
 
 
 FEED_COLUMNS = ["insight_id", "created_at", "mentor_id", "severity", "message", "section"]
@@ -206,6 +214,8 @@ class LiveAlertFeed:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
+        if not store.begin(batch_id):
+            return
         prev = store.last_complete(before=batch_id)
         incoming = batch.filter(F.col("type") == S.MENTOR_ALERT).select(*FEED_COLUMNS)
         order = [F.col("created_at").desc(), F.col("section").asc_nulls_last(), F.col("insight_id").asc()]
@@ -219,7 +229,7 @@ class LiveAlertFeed:
         last = self.store.last_complete()
         if last is None:
             return self.spark.createDataFrame([], FEED_RANKED)
-        return self.spark.read.schema(FEED_RANKED).parquet(self.store.out_path("feed", last))
+        return self.store.read_committed_out("feed", last, FEED_RANKED)
 
 
 SECTION_STATE = "level string, entity string, seq bigint, created_at timestamp, focus_index double"
@@ -234,6 +244,8 @@ class LiveSectionState:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
+        if not store.begin(batch_id):
+            return
         prev = store.last_complete(before=batch_id)
         parsed = D.rows_where(
             I.parse_insight_messages(batch, created_from_message_time=True),
@@ -276,6 +288,8 @@ class CurrentStateUpsert:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
+        if not store.begin(batch_id):
+            return
         prev = store.last_complete(before=batch_id)
         state = store.read_state("state", prev, CURRENT_STATE) if prev is not None else None
         store.write_state("state", batch_id, H.merge_current_state(state, batch))

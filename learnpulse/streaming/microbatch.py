@@ -2,25 +2,31 @@
 
 A streaming job reads its topic with Structured Streaming and hands every
 micro-batch to ``foreachBatch``.  The processor keeps its state (open
-window partials, each key's last metric, the event-time clock) as Parquet
-tables, one version per batch id, below the job folder:
-
-    <root>/_checkpoint/               Spark's offset and commit log
-    <root>/state/<name>/batch=<id>/   state after batch <id>
-    <root>/out/<name>/batch=<id>/     rows emitted by batch <id>
-    <root>/_commits/batch=<id>/       written last: batch <id> is complete
-
-A batch reads the state of the last complete batch and overwrites only its
-own ``batch=<id>`` folders, so when Spark re-runs a batch after a failure
-the re-run replaces the partial attempt: every row is emitted exactly once,
-and a restart from the checkpoint continues where the last run stopped.
+window partials, each key's last metric) as Parquet tables, one version per
+batch, below the job folder:
+
+    <root>/_checkpoint/                                Spark's offset and commit log
+    <root>/state/<name>/batch=<id>/attempt=<a>/        state after batch <id>
+    <root>/out/<name>/batch=<id>/attempt=<a>/          rows emitted by batch <id>
+    <root>/_commits/batch=<id>/                        written last: names the attempt
+
+Every attempt at a batch writes to folders of its own, so nothing is ever
+overwritten or removed.  The commit record, written last, names the one
+attempt that counts (and the event-time clock after it); readers only see
+committed attempts, and a batch that is already committed is skipped when
+Spark replays it after a restart.  So every row is emitted exactly once and
+a restart from the checkpoint continues where the last run stopped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMMIT = "id bigint, attempt string, clock_us bigint"
+
 
 class VersionedStore:
     """Batch-versioned state and outputs of one streaming job."""
@@ -28,60 +34,104 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attempt = None
 
     # ------------------------------------------------------------ commits
 
-    def last_complete(self, before: int | None = None) -> int | None:
-        """Greatest committed batch id (below ``before`` when given)."""
+    def _commits(self) -> DataFrame | None:
         try:
-            commits = self.spark.read.parquet(f"{self.root}/_commits")
+            return self.spark.read.schema(f"{COMMIT}, batch bigint").parquet(f"{self.root}/_commits")
         except Exception as err:  # no batch committed yet
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
+
+    def last_complete(self, before: int | None = None) -> int | None:
+        """Greatest committed batch id (below ``before`` when given)."""
+        commits = self._commits()
+        if commits is None:
+            return None
         if before is not None:
             commits = commits.filter(F.col("batch") < F.lit(before))
         return commits.agg(F.max("batch")).first()[0]
 
-    def commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(int(batch_id),)], "id bigint").write.mode("overwrite").parquet(
-            f"{self.root}/_commits/batch={int(batch_id)}"
-        )
+    def _commit_row(self, batch_id: int | None):
+        if batch_id is None:
+            return None
+        commits = self._commits()
+        if commits is None:
+            return None
+        return commits.filter(F.col("batch") == F.lit(int(batch_id))).first()
+
+    def is_committed(self, batch_id: int) -> bool:
+        return self._commit_row(batch_id) is not None
+
+    def begin(self, batch_id: int) -> bool:
+        """Start an attempt at ``batch_id``; False when the batch is already committed."""
+        if self.is_committed(batch_id):
+            return False
+        self.attempt = uuid.uuid4().hex
+        return True
+
+    def commit(self, batch_id: int, clock_us: int | None = None) -> None:
+        """Mark the current attempt of ``batch_id`` as the one that counts."""
+        self.spark.createDataFrame([(int(batch_id), self.attempt, clock_us)], COMMIT).write.mode(
+            "errorifexists"
+        ).parquet(f"{self.root}/_commits/batch={int(batch_id)}")
+
+    def clock_after(self, batch_id: int | None) -> int | None:
+        """The clock recorded by a committed batch (None before the first)."""
+        row = self._commit_row(batch_id)
+        return row.clock_us if row else None
 
     # ------------------------------------------------------------ state
 
+    def _path(self, kind: str, name: str, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/{kind}/{name}/batch={int(batch_id)}/attempt={attempt}"
+
     def state_path(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/state/{name}/batch={int(batch_id)}"
+        """Path of a committed batch's state (or of the current attempt's)."""
+        row = self._commit_row(batch_id)
+        attempt = row.attempt if row else self.attempt
+        return self._path("state", name, batch_id, attempt)
 
     def read_state(self, name: str, version: int | None, schema: str) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.state_path(name, version))
 
-    def write_state(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
-        path = self.state_path(name, batch_id)
-        df.write.mode("overwrite").parquet(path)
+    def write_state(self, name: str, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        path = self._path("state", name, batch_id, self.attempt)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     # ------------------------------------------------------------ outputs
 
-    def out_path(self, name: str, batch_id: int | None = None) -> str:
-        base = f"{self.root}/out/{name}"
-        return base if batch_id is None else f"{base}/batch={int(batch_id)}"
+    def out_path(self, name: str, batch_id: int) -> str:
+        return self._path("out", name, batch_id, self.attempt)
 
     def write_out(self, name: str, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.out_path(name, batch_id))
 
     def read_out(self, name: str, schema: str) -> DataFrame:
-        """All rows emitted by complete batches (schema excludes ``batch``)."""
-        last = self.last_complete()
-        if last is None:
+        """All rows emitted by committed attempts (``schema`` excludes batch and attempt)."""
+        commits = self._commits()
+        if commits is None:
             return self.spark.createDataFrame([], schema)
-        full = self.spark.read.schema(f"{schema}, batch bigint").parquet(self.out_path(name))
-        return full.filter(F.col("batch") <= F.lit(last)).drop("batch")
+        full = self.spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(f"{self.root}/out/{name}")
+        counted = commits.select("batch", "attempt")
+        return full.join(counted, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+
+    def read_committed_out(self, name: str, batch_id: int, schema: str) -> DataFrame:
+        """The rows one committed batch emitted."""
+        row = self._commit_row(batch_id)
+        return self.spark.read.schema(schema).parquet(self._path("out", name, batch_id, row.attempt))
 
 
 def run_available(

@@ -262,3 +262,25 @@ def test_streak_report_matches_flags(spark):
     assert (summary.windows, summary.at_risk_windows, summary.longest_low_streak) == (6, 3, 3)
     assert R.at_risk_students(students).count() == 1
     assert students.filter(F.col("is_at_risk")).count() == 3
+
+
+def test_recovery_counts_windows_until_high_focus(spark):
+    # Window index -> correct answers of 5: a two-window streak, a medium window,
+    # an idle gap, a high window, then a streak that never recovers.
+    plan = {0: 0, 1: 0, 2: 3, 4: 5, 5: 0, 6: 0}
+    values = []
+    for i, c in plan.items():
+        for j in range(5):
+            values.append((T0 + dt.timedelta(seconds=10 * i, milliseconds=j), event(correct=j < c)))
+    # A second student with a single low window: no streak, no row.
+    values.append((T0, event(user="IT_1_A_4", correct=False)))
+    rows = [(k, 0, k, t, v) for k, (t, v) in enumerate(values)]
+    students = FO.student_insights(D.decode_focus_events(spark.createDataFrame(rows, TOPIC_SCHEMA)), keep_streak=True)
+    got = [
+        (r.user_id, r.windows, r.at_risk_windows, r.windows_to_recover, r.recovery_seconds, r.recovered_at)
+        for r in R.at_risk_recovery(students).orderBy("streak_start").collect()
+    ]
+    assert got == [
+        ("IT_1_A_3", 2, 1, 2, 20.0, T0 + dt.timedelta(seconds=40)),
+        ("IT_1_A_3", 2, 1, None, None, None),
+    ]

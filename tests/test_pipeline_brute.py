@@ -139,6 +139,52 @@ def test_streaks_and_risk_summary_match(spark, tables, focus):
     assert students.filter("is_at_risk").count() == flagged
 
 
+def test_at_risk_recovery_matches(spark, tables, focus):
+    events = D.decode_focus_events(read_table(spark, tables, "focus_messages"))
+    students = FO.student_insights(events, keep_streak=True)
+    by_user = {}
+    for r in sorted(brute.student_insights(focus[0]), key=lambda r: (r["user_id"], r["window_start"])):
+        by_user.setdefault(r["user_id"], []).append(r)
+    expected = []
+    for user, rows in by_user.items():
+        i = 0
+        while i < len(rows):
+            if rows[i]["streak"] == 0:
+                i += 1
+                continue
+            j = i
+            while j + 1 < len(rows) and rows[j + 1]["streak"] > 0:
+                j += 1
+            if j - i + 1 >= 2:
+                nxt = next((k for k in range(j + 1, len(rows)) if rows[k]["status"] == "HIGH_FOCUS"), None)
+                expected.append(
+                    dict(
+                        user_id=user,
+                        streak_start=rows[i]["window_start"],
+                        streak_end=rows[j]["window_end"],
+                        windows=j - i + 1,
+                        at_risk_windows=j - i,
+                        recovered_at=None if nxt is None else rows[nxt]["window_start"],
+                        windows_to_recover=None if nxt is None else nxt - j,
+                        recovery_seconds=None
+                        if nxt is None
+                        else (rows[nxt]["window_start"] - rows[j]["window_end"]) / 1e6,
+                    )
+                )
+            i = j + 1
+    cols = [
+        "user_id",
+        "streak_start",
+        "streak_end",
+        "windows",
+        "at_risk_windows",
+        "recovered_at",
+        "windows_to_recover",
+        "recovery_seconds",
+    ]
+    assert as_rows(R.at_risk_recovery(students), cols) == as_expected(expected, cols)
+
+
 def test_late_activity_events_match(spark, tables, activity):
     events = sorted(activity[0], key=lambda e: (e["kafka_partition"], e["kafka_offset"], e["seq"]))
     expected = []

@@ -27,6 +27,7 @@ BATCH_QUERIES = [
     "producer_retry_duplicates",
     "at_risk_students",
     "at_risk_streaks",
+    "at_risk_recovery",
     "student_risk_summary",
     "section_alert_rates",
     "weak_topic_counts",
