@@ -20,6 +20,8 @@ position in its own.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,24 @@ def descending_text_key(text: Column) -> Column:
     return F.concat(F.translate(F.hex(F.encode(text, "UTF-8")), _HEX, _HEX_MIRRORED), F.lit("G"))
 
 
+# Offsets that make both parts of ``time_seq_key`` positive, with 0 left for null.
+_MICROS_OFFSET = 10**17
+_LONG_OFFSET = Decimal(2**63 + 1)
+_SEQ_SPAN = Decimal(10**20)
+
+
+def time_seq_key(ts: Column, seq: Column) -> Column:
+    """``(ts, seq)`` folded into one ``decimal(38,0)`` that orders like the struct.
+
+    Null components rank lowest, as in struct ordering.  A decimal is a
+    fixed-size aggregation buffer, so ``max`` of this key runs as a hash
+    aggregate, where ``max`` or ``max_by`` over a struct needs a sort.
+    """
+    micros = F.coalesce(F.unix_micros(ts) + F.lit(_MICROS_OFFSET), F.lit(0)).cast("decimal(38,0)")
+    position = F.coalesce(seq.cast("decimal(20,0)") + F.lit(_LONG_OFFSET), F.lit(0)).cast("decimal(38,0)")
+    return (micros * F.lit(_SEQ_SPAN) + position).cast("decimal(38,0)")
+
+
 def latest_by(df: DataFrame, keys: list[str], order: list[Column], payload: list[str]) -> DataFrame:
     """One row per ``keys``: the ``payload`` of the row with the greatest ``order``.
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnpulse.functions import scoring as S
+from learnpulse.functions.ordering import time_seq_key
 
 DEFAULT_WINDOW = "10 seconds"
 SECTION_KEY = ["department", "year", "section"]
@@ -109,16 +110,29 @@ def student_insights(events: DataFrame, size: str = DEFAULT_WINDOW, keep_streak:
 def section_windows(events: DataFrame, size: str = DEFAULT_WINDOW) -> DataFrame:
     """Per (department, year, section) and window: counts and the last mentor.
 
-    The last mentor is taken by ``(event_time, seq)`` with ``max_by``, never
+    The last mentor is the one of the greatest ``(event_time, seq)``, never
     by arrival in a task, so the result does not depend on partitioning.
+    The events are first combined per (section, window, mentor) with
+    fixed-size buffers (counts and ``max`` of a decimal order key), which
+    Spark runs as a hash aggregate with partial combining before the
+    shuffle; only those few rows per section window reach the ``max_by``
+    that picks the mentor, so no step sorts the raw events.
     """
-    return (
+    per_mentor = (
         _windowed(events, size)
-        .groupBy(*SECTION_KEY, "_w")
+        .groupBy(*SECTION_KEY, "_w", "mentor_id")
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("correct")).alias("correct_events"),
-            F.max_by("mentor_id", F.struct("event_time", "seq")).alias("mentor_id"),
+            F.max(time_seq_key(F.col("event_time"), F.col("seq"))).alias("_last"),
+        )
+    )
+    return (
+        per_mentor.groupBy(*SECTION_KEY, "_w")
+        .agg(
+            F.sum("events").alias("events"),
+            F.sum("correct_events").alias("correct_events"),
+            F.max_by("mentor_id", F.col("_last")).alias("mentor_id"),
         )
         .select(
             *SECTION_KEY,
@@ -201,6 +215,27 @@ def department_insights(events: DataFrame, size: str = DEFAULT_WINDOW) -> DataFr
     )
 
 
+def departments_from_sections(windows: DataFrame) -> DataFrame:
+    """Department windows rolled up from section window counts (``section_windows`` rows).
+
+    Every event belongs to exactly one section, so summing the sections'
+    counts gives the department's counts exactly.  The whole focus job uses
+    this instead of a second aggregation over the raw events: the rollup
+    reads one row per section and window, not the events.
+    """
+    return (
+        windows.groupBy("department", "window_start", "window_end")
+        .agg(F.sum("events").alias("events"), F.sum("correct_events").alias("correct_events"))
+        .select(
+            "department",
+            "window_start",
+            "window_end",
+            "events",
+            S.truncated_percent(S.ratio(F.col("correct_events"), F.col("events"))).alias("focus_index"),
+        )
+    )
+
+
 def mentor_alerts(sections: DataFrame) -> DataFrame:
     """One alert per section window with a low index (< 0.4) or any decline."""
     fi = F.col("focus_index")
@@ -304,12 +339,17 @@ def focus_insights(
     return out
 
 
+def focus_insights_from_windows(students: DataFrame, windows: DataFrame) -> DataFrame:
+    """All four result kinds from scored students and section window counts.
+
+    Sections, their alerts and the departments all derive from ``windows``
+    (``section_windows`` rows), so a job that writes those once aggregates
+    the raw events only twice: per student and per section window.
+    """
+    sections = score_section_windows(windows)
+    return focus_insights(students, sections, departments_from_sections(windows), mentor_alerts(sections))
+
+
 def focus_insights_from_events(events: DataFrame, size: str = DEFAULT_WINDOW) -> DataFrame:
     """The whole focus job over decoded events."""
-    sections = section_insights(events, size)
-    return focus_insights(
-        student_insights(events, size),
-        sections,
-        department_insights(events, size),
-        mentor_alerts(sections),
-    )
+    return focus_insights_from_windows(student_insights(events, size), section_windows(events, size))

@@ -284,3 +284,16 @@ def test_recovery_counts_windows_until_high_focus(spark):
         ("IT_1_A_3", 2, 1, 2, 20.0, T0 + dt.timedelta(seconds=40)),
         ("IT_1_A_3", 2, 1, None, None, None),
     ]
+
+
+def test_time_seq_key_orders_like_the_struct(spark):
+    from learnpulse.functions.ordering import time_seq_key
+
+    stamps = [None, dt.datetime(1970, 1, 1), dt.datetime(1969, 12, 31, 23, 59, 59), T0, T0 + dt.timedelta(microseconds=1)]
+    seqs = [None, -(2**63), -1, 0, 1, 2**63 - 1]
+    rows = [(i, t, s) for i, (t, s) in enumerate((t, s) for t in stamps for s in seqs)]
+    df = spark.createDataFrame(rows, "id int, t timestamp, s bigint")
+    by_key = [r.id for r in df.orderBy(time_seq_key(F.col("t"), F.col("s")), "id").collect()]
+    by_struct = [r.id for r in df.orderBy(F.struct("t", "s"), "id").collect()]
+    assert by_key == by_struct
+    assert df.select(time_seq_key(F.col("t"), F.col("s")).alias("k")).distinct().count() == len(rows)

@@ -91,6 +91,8 @@ def test_section_department_alerts_match(spark, tables, focus):
     assert as_rows(FO.section_insights(events), scols) == as_expected(sections, scols)
     dcols = ["department", "window_start", "window_end", "events", "focus_index"]
     assert as_rows(FO.department_insights(events), dcols) == as_expected(brute.department_insights(focus[0]), dcols)
+    rolled_up = FO.departments_from_sections(FO.section_windows(events))
+    assert as_rows(rolled_up, dcols) == as_expected(brute.department_insights(focus[0]), dcols)
     acols = ["department", "year", "section_id", "window_start", "window_end", "mentor_id", "severity", "message", "section"]
     assert as_rows(FO.mentor_alerts(FO.section_insights(events)), acols) == as_expected(
         brute.mentor_alerts(sections), acols
