@@ -3,7 +3,8 @@
 Both are plain window aggregates over decoded activity events.  The weak
 topic is the topic of the last event that has one, chosen with ``max_by``
 over ``(event_time, seq)``; events without a topic are skipped by making
-their ordering value null.
+their ordering value null.  The summary first combines events per topic
+with fixed-size buffers (a hash aggregate), so no step sorts the raw events.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnpulse.functions import scoring as S
+from learnpulse.functions.ordering import time_seq_key
 
 SUMMARY_WINDOW = "5 minutes"
 ALERT_WINDOW = "2 minutes"
@@ -23,17 +25,27 @@ def learning_summaries(events: DataFrame, size: str = SUMMARY_WINDOW) -> DataFra
     quiz = F.col("event_type") == F.lit(S.QUIZ_EVENT)
     timed = F.col("event_type") == F.lit(S.TIME_EVENT)
     has_topic = F.col("topic").isNotNull()
-    agg = (
+    # Per (user, window, topic) first, with fixed-size buffers only, so the raw
+    # events go through a hash aggregate; the topic pick then sees a few rows
+    # per user window.
+    per_topic = (
         events.withColumn("_w", F.window("event_time", size))
-        .groupBy("user_id", "_w")
+        .groupBy("user_id", "_w", "topic")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(quiz).alias("q"),
             F.count_if(quiz & F.col("is_correct")).alias("k"),
-            F.coalesce(F.sum(F.when(timed, F.col("duration"))), F.lit(0).cast("bigint")).alias("time_spent"),
-            F.max_by("topic", F.when(has_topic, F.struct("event_time", "seq"))).alias("last_topic"),
+            F.sum(F.when(timed, F.col("duration"))).alias("time_spent"),
+            F.max(F.when(has_topic, time_seq_key(F.col("event_time"), F.col("seq")))).alias("_last"),
         )
     )
+    agg = per_topic.groupBy("user_id", "_w").agg(
+        F.sum("n").alias("n"),
+        F.sum("q").alias("q"),
+        F.sum("k").alias("k"),
+        F.coalesce(F.sum("time_spent"), F.lit(0).cast("bigint")).alias("time_spent"),
+        F.max_by("topic", F.col("_last")).alias("last_topic"),
+    )
     raw_accuracy = S.ratio(F.col("k"), F.col("q")) * F.lit(100.0)
     weak = (F.col("q") > 0) & (raw_accuracy < F.lit(S.WEAK_ACCURACY))
     return agg.select(
