@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnpulse.functions import scoring as S
-from learnpulse.functions.ordering import latest_by
+from learnpulse.functions.ordering import latest_by, time_seq_key
 from learnpulse.operators import decode as D
 from learnpulse.operators import focus as FO
 from learnpulse.operators import messages as M
@@ -32,7 +32,7 @@ from learnpulse.streaming.microbatch import VersionedStore
 OPEN_STUDENTS = "user_id string, window_start timestamp, window_end timestamp, events bigint, correct_events bigint, total_time bigint"
 OPEN_SECTIONS = (
     "department string, year int, section string, window_start timestamp, window_end timestamp, "
-    "events bigint, correct_events bigint, mentor_id string, mentor_order struct<event_time:timestamp,seq:bigint>"
+    "events bigint, correct_events bigint, mentor_id string, mentor_order decimal(38,0)"
 )
 OPEN_DEPARTMENTS = "department string, window_start timestamp, window_end timestamp, events bigint, correct_events bigint"
 LAST_STUDENTS = "user_id string, window_start timestamp, accuracy double, streak bigint"
@@ -140,12 +140,17 @@ class FocusStream:
             F.count_if("correct").alias("correct_events"),
             F.sum(F.col("time_spent").cast("bigint")).alias("total_time"),
         )
-        sections = ev.groupBy(*FO.SECTION_KEY, "_w").agg(
+        # Per mentor first (hash aggregate, fixed-size buffers), then the last mentor
+        # by the (event_time, seq) order key over those few rows.
+        per_mentor = ev.groupBy(*FO.SECTION_KEY, "_w", "mentor_id").agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if("correct").alias("correct_events"),
-            F.max_by(F.struct("mentor_id", F.struct("event_time", "seq").alias("o")), F.struct("event_time", "seq")).alias(
-                "_m"
-            ),
+            F.max(time_seq_key(F.col("event_time"), F.col("seq"))).alias("mentor_order"),
+        )
+        sections = per_mentor.groupBy(*FO.SECTION_KEY, "_w").agg(
+            F.sum("events").alias("events"),
+            F.sum("correct_events").alias("correct_events"),
+            F.max_by(F.struct("mentor_id", "mentor_order"), F.col("mentor_order")).alias("_m"),
         )
         departments = ev.groupBy("department", "_w").agg(
             F.count(F.lit(1)).alias("events"), F.count_if("correct").alias("correct_events")
@@ -159,7 +164,7 @@ class FocusStream:
                 "events",
                 "correct_events",
                 F.col("_m.mentor_id").alias("mentor_id"),
-                F.col("_m.o").alias("mentor_order"),
+                F.col("_m.mentor_order").alias("mentor_order"),
             ),
             departments.select("department", *bounds, "events", "correct_events"),
         )
