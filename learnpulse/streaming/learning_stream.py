@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnpulse.functions import scoring as S
+from learnpulse.functions.ordering import time_seq_key
 from learnpulse.operators import decode as D
 from learnpulse.operators import learning as L
 from learnpulse.operators import messages as M
@@ -27,7 +28,7 @@ from learnpulse.streaming.microbatch import VersionedStore
 SEEN = "kafka_partition int, kafka_offset bigint, event_time timestamp"
 OPEN_SUMMARIES = (
     "user_id string, window_start timestamp, window_end timestamp, n bigint, q bigint, k bigint, "
-    "time_spent bigint, last struct<topic:string,o:struct<event_time:timestamp,seq:bigint>>"
+    "time_spent bigint, last struct<topic:string,o:decimal(38,0)>"
 )
 OPEN_ALERTS = "user_id string, window_start timestamp, window_end timestamp, n bigint"
 LATE = "seq bigint, kafka_partition int, kafka_offset bigint, event_time timestamp, watermark timestamp"
@@ -81,18 +82,28 @@ class LearningStream:
     def _partials(self, events: DataFrame):
         quiz = F.col("event_type") == F.lit(S.QUIZ_EVENT)
         timed = F.col("event_type") == F.lit(S.TIME_EVENT)
-        order = F.struct("event_time", "seq")
-        summaries = (
+        order = time_seq_key(F.col("event_time"), F.col("seq"))
+        # Per topic first (hash aggregate, fixed-size buffers), then the last topic
+        # by the (event_time, seq) order key over those few rows.
+        per_topic = (
             events.withColumn("_w", F.window("event_time", self.summary_size))
-            .groupBy("user_id", "_w")
+            .groupBy("user_id", "_w", "topic")
             .agg(
                 F.count(F.lit(1)).alias("n"),
                 F.count_if(quiz).alias("q"),
                 F.count_if(quiz & F.col("is_correct")).alias("k"),
-                F.coalesce(F.sum(F.when(timed, F.col("duration"))), F.lit(0).cast("bigint")).alias("time_spent"),
-                F.max_by(
-                    F.struct(F.col("topic"), order.alias("o")), F.when(F.col("topic").isNotNull(), order)
-                ).alias("last"),
+                F.sum(F.when(timed, F.col("duration"))).alias("time_spent"),
+                F.max(F.when(F.col("topic").isNotNull(), order)).alias("o"),
+            )
+        )
+        summaries = (
+            per_topic.groupBy("user_id", "_w")
+            .agg(
+                F.sum("n").alias("n"),
+                F.sum("q").alias("q"),
+                F.sum("k").alias("k"),
+                F.coalesce(F.sum("time_spent"), F.lit(0).cast("bigint")).alias("time_spent"),
+                F.max_by(F.struct("topic", "o"), F.col("o")).alias("last"),
             )
             .select(
                 "user_id",
