@@ -74,11 +74,19 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= F.lit(k))
 
 
-def rank_globally(df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
+def rank_globally(
+    df: DataFrame,
+    order: list[Column],
+    rank_col: str = "rank",
+    partitions: int | None = None,
+    rank_type: str = "int",
+) -> DataFrame:
     """Number every row by a total order (``order`` must break all ties).
 
     The sorted data is spread over ``partitions`` range partitions; only the
     per-partition counts (one row per partition) meet in one place.
+    ``rank_type`` is the rank's type; use "bigint" when the ranked rows may
+    exceed the int range.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -97,7 +105,7 @@ def rank_globally(df: DataFrame, order: list[Column], rank_col: str = "rank", pa
     local = F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     return (
         sorted_rows.join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, (F.coalesce(F.col("_before"), F.lit(0)) + local + F.lit(1)).cast("int"))
+        .withColumn(rank_col, (F.coalesce(F.col("_before"), F.lit(0)) + local + F.lit(1)).cast(rank_type))
         .drop("_part", "_pos", "_before")
     )
 
@@ -108,7 +116,9 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list[Column], ran
     Rows are ranked globally by (group, order); a row's rank in its group is
     its global rank minus the group's first global rank, plus one.
     """
-    ranked = rank_globally(df, [F.col(c).asc_nulls_first() for c in group] + list(order), "_grank")
+    # The global rank spans all groups, so it is kept 64-bit; only the rank
+    # inside a group is narrowed to int.
+    ranked = rank_globally(df, [F.col(c).asc_nulls_first() for c in group] + list(order), "_grank", rank_type="bigint")
     firsts = ranked.groupBy(*group).agg(F.min("_grank").alias("_gfirst"))
     firsts = firsts.select(*[F.col(c).alias("_g_" + c) for c in group], "_gfirst")
     left = ranked.alias("_r")

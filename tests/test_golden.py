@@ -297,3 +297,22 @@ def test_time_seq_key_orders_like_the_struct(spark):
     by_struct = [r.id for r in df.orderBy(F.struct("t", "s"), "id").collect()]
     assert by_key == by_struct
     assert df.select(time_seq_key(F.col("t"), F.col("s")).alias("k")).distinct().count() == len(rows)
+
+
+def test_ranks_within_groups_match_a_sorted_scan(spark):
+    from learnpulse.functions.ordering import rank_globally, rank_within_groups
+
+    # Groups of uneven size, including a null group and a group of one.
+    rows = [("a", i, f"u{i:03d}") for i in range(40)] + [("b", 5, "x"), (None, 1, "n1"), (None, 1, "n0")]
+    rows += [("c", i % 3, f"c{i}") for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, score int, id string")
+    order = [F.col("score").desc(), F.col("id").asc()]
+    got = {(r.g, r.id): r.rank for r in rank_within_groups(df, ["g"], order).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        expected.update({(g, r[2]): i + 1 for i, r in enumerate(members)})
+    assert got == expected
+    ranked = rank_globally(df, order, partitions=4, rank_type="bigint")
+    assert dict(ranked.dtypes)["rank"] == "bigint"
+    assert sorted(r.rank for r in ranked.collect()) == list(range(1, len(rows) + 1))
