@@ -13,9 +13,9 @@ terminator that sorts above every digit, so a prefix ranks after its
 extensions).
 
 ``rank_globally`` numbers rows of a total order without funnelling them
-through one task: rows are range partitioned and sorted, each partition is
-counted, and a row's rank is the count of all earlier partitions plus its
-position in its own.
+through one task: rows are range partitioned, sorted and written once, each
+partition is counted from that copy, and a row's rank is the count of all
+earlier partitions plus its position in its own.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnpulse.session import work_dir
+
 _HEX = "0123456789ABCDEF"
 _HEX_MIRRORED = "FEDCBA9876543210"
 
@@ -90,12 +92,17 @@ def rank_globally(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (
+    placed = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
+    # Range bounds come from a sample that each execution draws anew, so the
+    # counts and the rows must be read from one written copy.
+    path = work_dir(spark, "ranked")
+    placed.write.mode("overwrite").parquet(path)
+    sorted_rows = spark.read.schema(placed.schema).parquet(path)
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
