@@ -33,8 +33,9 @@ SALTS = 256
 #: Distinct words whose tokens a Python worker remembers.
 REMEMBERED = 400_000
 
-_WHITE = r"\t-\r \x85\xa0  -     　"
-_CHUNK = re.compile(rf"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+#: White space as the tokenizer's split pattern has it.
+_WHITE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+_CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
 
 class _Irregular(Exception):

@@ -7,7 +7,7 @@ import os
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from learnpulse.llm import mixing, near_duplicates, packing, passages, quality
+from learnpulse.llm import fingerprints, html_text, language_id, mixing, near_duplicates, packing, passages, quality, sharding, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +55,44 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, none over 64 MiB."""
+    return sharding.shard_documents(_table(spark, folder, "documents"))
+
+
+#: Which hosts and sections of them a crawl may keep.
+CRAWL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed, and the rule that says so."""
+    return url_rules.judge_urls(_table(spark, folder, "pages"), CRAWL_RULES)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of documents and of edited forms of them, with their likeness."""
+    return fingerprints.compare_with_edits(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return html_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them.
+
+    The rest, chosen by the checksum of their id, is held out to measure accuracy.
+    """
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = language_id.identify_languages(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
