@@ -31,9 +31,11 @@ from learnpulse.llm.wordhash import column_words, mix, small_batches, window_has
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
-#: At similarity 0.8 a pair agrees on some band of four draws with probability 0.998.
-BANDS = 12
-BAND_DRAWS = 4
+#: At similarity 0.8 a pair agrees on some band of three draws with probability 0.998.
+BANDS = 9
+BAND_DRAWS = 3
+#: Text drawn from at a time, so that the temporary arrays stay in a core's cache.
+DRAW_BYTES = 1 << 18
 
 #: Slots of the table of document frequencies, and how much rarity can add to a weight.
 FREQUENCY_SLOTS = 1 << 16
@@ -69,12 +71,11 @@ def shingles(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndar
     if len(short):
         found = np.concatenate([found, text_keys(words, begins)[0][short]])
         row = np.concatenate([row, short])
-    order = np.lexsort((found, row))
-    found, row = found[order], row[order]
-    new = np.ones(len(found), dtype=bool)
-    new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
-    at = np.flatnonzero(new)
-    return row[at], found[at], np.diff(np.append(at, len(found)))
+    # Row and hash share one number (48 bits of hash), which sorts faster than two columns.
+    both = np.sort((row.astype(np.uint64) << np.uint64(48)) | (found >> np.uint64(16)))
+    at = np.flatnonzero(np.append(True, both[1:] != both[:-1])) if len(both) else np.zeros(0, np.int64)
+    times = np.diff(np.append(at, len(both)))
+    return (both[at] >> np.uint64(48)).astype(np.int64), both[at] << np.uint64(16), times
 
 
 def _slot(found: np.ndarray) -> np.ndarray:
@@ -90,7 +91,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, texts = np.zeros(FREQUENCY_SLOTS, dtype=np.int64), 0
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", 1 << 20):
             row, found, _ = shingles(*column_words(batch.column("text")))
             seen += np.bincount(_slot(found), minlength=FREQUENCY_SLOTS)
             texts += len(np.unique(row))
@@ -106,6 +107,23 @@ def rarity(docs: DataFrame) -> np.ndarray:
     return 1 + RARITY_WEIGHT * np.log1p(texts / np.maximum(table, 1)) / np.log1p(max(texts, 1))
 
 
+def _uniforms(low: np.ndarray, high: np.ndarray, draw: int) -> Iterator[np.ndarray]:
+    """Independent numbers between 0 and 1 for each shingle, in 32-bit steps that the processor takes side by side."""
+    odd = np.random.default_rng(draw).integers(0, 1 << 32, 16, dtype=np.uint32) | np.uint32(1)
+    x = low * odd[0] + high * odd[1] + odd[2]
+    x ^= x >> np.uint32(16)
+    x *= np.uint32(0x7FEB352D)
+    x ^= x >> np.uint32(15)
+    x *= np.uint32(0x846CA68B)
+    x ^= x >> np.uint32(16)
+    for k in range(3, 16, 2):
+        y = x * odd[k]
+        y ^= y >> np.uint32(15)
+        y *= odd[k + 1] if k + 1 < 16 else np.uint32(0x9E3779B1)
+        y >>= np.uint32(8)
+        yield (y.view(np.int32).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-24)
+
+
 def draw(row: np.ndarray, found: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The band hashes of every row that has shingles: (rows, rows x BANDS)."""
     if not len(row):
@@ -113,15 +131,13 @@ def draw(row: np.ndarray, found: np.ndarray, weight: np.ndarray) -> tuple[np.nda
     starts = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
     sizes = np.diff(np.append(starts, len(row)))
     log_weight = np.log(weight).astype(np.float32)
-    low, scale = np.uint64(0xFFFFFF), np.float32(2.0**-24)
-    uniform = lambda bits: ((bits & low).astype(np.float32) + np.float32(0.5)) * scale
+    low, high = (found >> np.uint64(16)).astype(np.uint32), (found >> np.uint64(32)).astype(np.uint32)
     bands = np.zeros((len(starts), BANDS), dtype=np.uint64)
     for i in range(BANDS * BAND_DRAWS):
-        one = mix(found + np.uint64((i + 1) * int(_ODD) % (1 << 64)))
-        two = mix(one + _ODD)
-        r = -np.log(uniform(one) * uniform(one >> np.uint64(24)))
-        log_c = np.log(-np.log(uniform(two) * uniform(two >> np.uint64(24))))
-        beta = ((one >> np.uint64(48)).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-16)
+        uniform = _uniforms(low, high, i)
+        r = -np.log(next(uniform) * next(uniform))
+        log_c = np.log(-np.log(next(uniform) * next(uniform)))
+        beta = next(uniform)
         t = np.floor(log_weight / r + beta)
         log_a = log_c - r * (t - beta + 1)
         least = np.flatnonzero(log_a == np.repeat(np.minimum.reduceat(log_a, starts), sizes))
@@ -135,7 +151,7 @@ def sketch(docs: DataFrame, factors: np.ndarray) -> DataFrame:
     """(doc_id, key1, key2, bands) of every document that has a word."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", DRAW_BYTES):
             words, begins = column_words(batch.column("text"))
             key1, key2 = text_keys(words, begins)
             row, found, times = shingles(words, begins)
@@ -151,34 +167,50 @@ def sketch(docs: DataFrame, factors: np.ndarray) -> DataFrame:
     return texts.mapInArrow(rows, "doc_id long, key1 long, key2 long, bands array<long>")
 
 
-def _weights(column: pa.Array, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    row, found, times = shingles(*column_words(column))
-    return row, found, times * factors[_slot(found)]
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """(doc_id, set): each whole text's shingles as 32-bit hashes, repeated as often as they occur."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", 1 << 20):
+            row, found, times = shingles(*column_words(batch.column("text")))
+            hashes = np.repeat((found >> np.uint64(32)).astype("<u4"), times).tobytes()
+            ends = 4 * np.append(0, np.cumsum(np.bincount(row, times, len(batch)))).astype(np.int32)
+            sets = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(hashes)])
+            yield pa.record_batch([batch.column("doc_id"), sets], names=["doc_id", "set"])
+
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(rows, "doc_id long, set binary")
+
+
+def _weights(sets: pa.Array, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and shingle as one sorted number, and the shingle's weight there."""
+    ends = np.frombuffer(sets.buffers()[1], np.int32)[sets.offset : sets.offset + len(sets) + 1].astype(np.int64) // 4
+    hashes = np.frombuffer(sets.buffers()[2], "<u4")[ends[0] : ends[-1]] if sets.buffers()[2] else np.zeros(0, "<u4")
+    both = (np.repeat(np.arange(len(sets), dtype=np.uint64), np.diff(ends)) << np.uint64(32)) | hashes
+    at = np.flatnonzero(np.append(True, both[1:] != both[:-1])) if len(both) else np.zeros(0, np.int64)
+    times = np.diff(np.append(at, len(both)))
+    return both[at], times * factors[_slot(both[at] << np.uint64(32))]
 
 
 def similarity(left: pa.Array, right: pa.Array, factors: np.ndarray) -> np.ndarray:
-    """Weighted Jaccard similarity of the texts in each row."""
-    rows, founds, weights = (np.concatenate(x) for x in zip(_weights(left, factors), _weights(right, factors)))
-    order = np.lexsort((founds, rows))
-    rows, founds, weights = rows[order], founds[order], weights[order]
-    same = np.flatnonzero((rows[1:] == rows[:-1]) & (founds[1:] == founds[:-1]))
-    shared = np.bincount(rows[same], np.minimum(weights[same], weights[same + 1]), len(left))
-    joint = np.bincount(rows, weights, len(left)) - shared
-    return shared / np.maximum(joint, 1e-9)
+    """Weighted Jaccard similarity of the shingle sets in each row."""
+    (one, weight_one), (two, weight_two) = _weights(left, factors), _weights(right, factors)
+    _, in_one, in_two = np.intersect1d(one, two, assume_unique=True, return_indices=True)
+    rows = lambda keys: (keys >> np.uint64(32)).astype(np.int64)
+    shared = np.bincount(rows(one[in_one]), np.minimum(weight_one[in_one], weight_two[in_two]), len(left))
+    total = np.bincount(rows(one), weight_one, len(left)) + np.bincount(rows(two), weight_two, len(left))
+    return shared / np.maximum(total - shared, 1e-9)
 
 
-def verify(pairs: DataFrame, texts: DataFrame, factors: np.ndarray) -> DataFrame:
+def verify(pairs: DataFrame, sets: DataFrame, factors: np.ndarray) -> DataFrame:
     """The pairs (a, b) whose whole texts are similar enough."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in small_batches(iter([whole]), "text_a", 2 << 20):
-                for part in small_batches(iter([batch]), "text_b", 2 << 20):
-                    near = similarity(part.column("text_a"), part.column("text_b"), factors) >= SIMILARITY
-                    yield part.select(["a", "b"]).filter(pa.array(near))
-
-    a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+        for batch in small_batches(small_batches(batches, "set_a", 1 << 20), "set_b", 1 << 20):
+            near = similarity(batch.column("set_a"), batch.column("set_b"), factors) >= SIMILARITY
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    a = sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a"))
+    b = sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b"))
     return pairs.join(a, "a").join(b, "b").mapInArrow(rows, "a long, b long")
 
 
@@ -208,7 +240,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     tried = members.join(hubs, ["band", "bucket"]).where("doc <> hub")
     tried = workspace.save(tried.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct(), "pairs")
     wanted = tried.select("a").union(tried.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    candidates = workspace.save(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"]), "candidates")
+    candidates = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    candidates = workspace.save(shingle_sets(candidates), "candidates")
     links = workspace.save(verify(tried, candidates, factors), "links")
     groups = workspace.save(connected_components(links, workspace), "groups")
 

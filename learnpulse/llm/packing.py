@@ -31,12 +31,15 @@ SEPARATOR = 0
 SALTS = 256
 
 #: Distinct words whose tokens a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 #: White space as the tokenizer's split pattern has it.
 _WHITE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
+_LETTERS_MARKS = re.compile(r"(\w+)([^\w\s]+)")
+_TWO_LINES = re.compile(r"(\S+)\n(\S+)")
+
 
 class _Irregular(Exception):
     """A text with white space other than single spaces between words."""
@@ -57,6 +60,7 @@ class Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.unspaced: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str) -> Encoder:
@@ -68,13 +72,33 @@ class Encoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        """The tokens of a word after a space.
+
+        The tokenizer also splits between letters and the marks after them, and
+        around a line break, so such words are put together from their parts.
+        """
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Irregular
+        if parts := _LETTERS_MARKS.fullmatch(word):
+            letters, marks = parts.groups()
+            if letters.isalpha():
+                return self[letters] + self.bare(marks)
+        elif parts := _TWO_LINES.fullmatch(word):
+            return self[parts[1]] + self.bare("\n") + self.bare(parts[2])
         if len(self) >= REMEMBERED:
             self.clear()
         found = self[word] = self.tokens(" " + word)
         return found
 
+    def bare(self, text: str) -> bytes:
+        """The tokens of a text on its own, remembered while there is room."""
+        found = self.unspaced.get(text)
+        if found is None:
+            found = self.tokens(text)
+            if len(self.unspaced) < REMEMBERED // 8:
+                self.unspaced[text] = found
+        return found
+
     def encode(self, text: str) -> bytes:
         if not text:
             return b""

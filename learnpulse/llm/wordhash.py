@@ -16,7 +16,9 @@ SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 
 #: Bytes hashed at a time; bounds the temporary arrays whatever the length of a text.
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 17
+#: Rows in a batch of ``small_batches``, so that a row number fits 16 bits.
+MOST_ROWS = 1 << 15
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -107,7 +109,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, most_bytes: in
         start = 0
         while start < len(texts):
             end = int(np.searchsorted(offsets, offsets[start] + most_bytes, side="right")) - 1
-            end = min(max(end, start + 1), len(texts))
+            end = min(max(end, start + 1), start + MOST_ROWS, len(texts))
             yield batch.slice(start, end - start)
             start = end
 
