@@ -29,20 +29,25 @@ NULL = "VOID"
 BOOLEAN = "BOOLEAN"
 INTEGER = "BIGINT"
 
+_END_MARKER = "end-of-message"
+
+_PLAIN_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+_EXPONENT_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)[eE][+-]?\d+\s*$"
+
 
 def parse_json(text: Column) -> Column:
     """Parse text holding exactly one JSON value into a VARIANT; null otherwise.
 
     Spark's parser stops after the first complete value and ignores what
-    follows, so ``{"a":1}}`` would parse.  Wrapping the text in ``[ ]`` makes
-    trailing tokens a syntax error (an array element must be followed by
-    ``,`` or ``]``); the wrapped array must then hold exactly one element,
-    which also rejects empty and blank text.
+    follows, so ``{"a":1}}`` would parse.  The text is therefore read as the
+    first element of an array that ends with a marker: the array must hold the
+    value and the marker and nothing else, which text with trailing tokens,
+    several values or a closing bracket of its own cannot give.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(second.isNull(), first)
+    marked = F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER)
+    return F.when(marked & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), first)
 
 
 def looks_like_object(text: Column) -> Column:
@@ -74,7 +79,8 @@ def _is_fractional(kind: Column) -> Column:
 
 
 def _is_integral(kind: Column) -> Column:
-    return (kind == INTEGER) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+    """Whole numbers as written: ``1.0`` has a short decimal type, integers beyond 64 bits a long one."""
+    return (kind == INTEGER) | kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
 
 
 def as_text(value: Column, default: str | None, kind: Column | None = None) -> Column:
@@ -95,12 +101,13 @@ def as_text(value: Column, default: str | None, kind: Column | None = None) -> C
 def parse_number_text(text: Column) -> Column:
     """Numeric text truncated toward zero as a 64-bit integer, else null.
 
-    Decimal parsing keeps large integers exact; the double parse catches
-    exponent forms the decimal parse rejects.
+    The digits before the point are read as they stand, so nothing is rounded.
     """
-    dec = text.try_cast("decimal(38,9)").try_cast("bigint")
-    dbl = text.try_cast("double").try_cast("bigint")
-    return F.coalesce(dec, dbl)
+    whole = F.regexp_extract(text, r"^\s*([+-]?\d*)", 1)
+    plain = F.when(whole.rlike(r"\d"), whole.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    return F.when(text.rlike(_PLAIN_NUMBER), plain).when(
+        text.rlike(_EXPONENT_NUMBER), text.try_cast("double").try_cast("bigint")
+    )
 
 
 def as_long(value: Column, default: int, true_as_one: bool = True, kind: Column | None = None) -> Column:

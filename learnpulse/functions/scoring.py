@@ -77,6 +77,12 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
+def total(x: Column) -> Column:
+    """Sum of 64-bit integers that stops at the type's limits instead of failing the job."""
+    limit = F.when(F.sum(x.cast("double")) > 0, F.lit(2**63 - 1)).when(F.sum(x.cast("double")) < 0, F.lit(-(2**63)))
+    return F.coalesce(F.try_sum(x), limit)
+
+
 def round2(x: Column) -> Column:
     """Half-up rounding to 2 places, as the service prints its metrics."""
     return F.round(x, 2)
@@ -85,8 +91,9 @@ def round2(x: Column) -> Column:
 def focus_score(accuracy: Column, avg_time: Column) -> Column:
     """trunc(70 a + 30 e) clamped to [20, 100], e = min(1, avg_time / 120)."""
     engagement = F.least(F.lit(1.0), avg_time / F.lit(ENGAGEMENT_FULL_SECONDS))
-    raw = (accuracy * F.lit(ACCURACY_WEIGHT) + engagement * F.lit(ENGAGEMENT_WEIGHT)).cast("int")
-    return F.greatest(F.lit(SCORE_FLOOR), F.least(F.lit(SCORE_CEILING), raw))
+    raw = accuracy * F.lit(ACCURACY_WEIGHT) + engagement * F.lit(ENGAGEMENT_WEIGHT)
+    # Clamped before it is narrowed: a time far below zero would not fit an integer.
+    return F.greatest(F.lit(float(SCORE_FLOOR)), F.least(F.lit(float(SCORE_CEILING)), raw)).cast("int")
 
 
 def focus_status(score: Column) -> Column:

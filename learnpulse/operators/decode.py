@@ -22,6 +22,7 @@ from learnpulse.functions import jsonfields as J
 
 ENVELOPE = ["seq", "kafka_partition", "kafka_offset", "event_time"]
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
+ISO_TIMESTAMP = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?\s*$"
 
 # Focus event fields with their defaults when absent.
 FOCUS_TEXT_DEFAULTS = {
@@ -230,7 +231,9 @@ def _activity_fields(classified: DataFrame) -> DataFrame:
     def k(n):
         return F.col("_k_" + n)
 
-    stamped = F.when(k("timestamp") == J.STRING, F.variant_get(v("timestamp"), "$", "string").try_cast("timestamp"))
+    # A bare time of day would be read as today's, so only a full date and time counts.
+    text = F.when(k("timestamp") == J.STRING, F.variant_get(v("timestamp"), "$", "string"))
+    stamped = F.when(text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp"))
     return typed.select(
         "seq",
         "kafka_partition",

@@ -37,7 +37,7 @@ def student_windows(events: DataFrame, size: str = DEFAULT_WINDOW) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("correct")).alias("correct_events"),
-            F.sum(F.col("time_spent").cast("bigint")).alias("total_time"),
+            S.total(F.col("time_spent").cast("bigint")).alias("total_time"),
         )
         .select(
             "user_id",

@@ -35,7 +35,7 @@ def learning_summaries(events: DataFrame, size: str = SUMMARY_WINDOW) -> DataFra
             F.count(F.lit(1)).alias("n"),
             F.count_if(quiz).alias("q"),
             F.count_if(quiz & F.col("is_correct")).alias("k"),
-            F.sum(F.when(timed, F.col("duration"))).alias("time_spent"),
+            S.total(F.when(timed, F.col("duration"))).alias("time_spent"),
             F.max(F.when(has_topic, time_seq_key(F.col("event_time"), F.col("seq")))).alias("_last"),
         )
     )
@@ -43,7 +43,7 @@ def learning_summaries(events: DataFrame, size: str = SUMMARY_WINDOW) -> DataFra
         F.sum("n").alias("n"),
         F.sum("q").alias("q"),
         F.sum("k").alias("k"),
-        F.coalesce(F.sum("time_spent"), F.lit(0).cast("bigint")).alias("time_spent"),
+        F.coalesce(S.total(F.col("time_spent")), F.lit(0).cast("bigint")).alias("time_spent"),
         F.max_by("topic", F.col("_last")).alias("last_topic"),
     )
     raw_accuracy = S.ratio(F.col("k"), F.col("q")) * F.lit(100.0)

@@ -101,17 +101,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a table read as few partitions over the session's parallelism.
+    """Deal the rows out anew where the session asks for it; otherwise ``df`` unchanged.
 
-    A large file with one row group is read by one task, and message
-    parsing would run in that task alone.  Hash partitioning on a unique
-    key gives every core an equal share; a retried task sees the same rows.
-    Inputs already split at least that finely are returned unchanged.
+    A large file with one row group is read by one task, and message parsing
+    would run in that task alone.  ``spark.learnpulse.spreadPartitions`` gives
+    the partitions to deal such input into, on a unique key, so that a retried
+    task sees the same rows.  It is off by default: input of many files or row
+    groups gains nothing from another shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
+    partitions = int(df.sparkSession.conf.get("spark.learnpulse.spreadPartitions", "0"))
+    return df.repartition(partitions, *keys) if partitions else df
 
 
 def read_table_stream(

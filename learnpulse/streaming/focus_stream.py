@@ -138,7 +138,7 @@ class FocusStream:
         students = ev.groupBy("user_id", "_w").agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if("correct").alias("correct_events"),
-            F.sum(F.col("time_spent").cast("bigint")).alias("total_time"),
+            S.total(F.col("time_spent").cast("bigint")).alias("total_time"),
         )
         # Per mentor first (hash aggregate, fixed-size buffers), then the last mentor
         # by the (event_time, seq) order key over those few rows.
@@ -177,7 +177,7 @@ class FocusStream:
             .agg(
                 F.sum("events").alias("events"),
                 F.sum("correct_events").alias("correct_events"),
-                F.sum("total_time").alias("total_time"),
+                S.total(F.col("total_time")).alias("total_time"),
             )
         )
 
@@ -221,17 +221,21 @@ class FocusStream:
         earlier_us = store.clock_after(prev)
         batch_max = staged.agg(F.unix_micros(F.max("event_time"))).first()[0]
         events = D.events_of(staged, D.FOCUS_EVENT_COLUMNS)
+        watermark = F.timestamp_micros(F.lit(earlier_us).cast("bigint")) - _delay(self.delay_seconds)
+        late = events.filter(F.col("event_time") < watermark)
+        store.write_out("late", batch_id, late.select(*D.ENVELOPE, watermark.alias("watermark")))
         if earlier_us is not None:
-            watermark = F.timestamp_micros(F.lit(earlier_us)) - _delay(self.delay_seconds)
-            late = events.filter(F.col("event_time") < watermark)
             events = events.filter(F.col("event_time") >= watermark)
-            store.write_out("late", batch_id, late.select(*D.ENVELOPE, watermark.alias("watermark")))
         candidates = [v for v in (earlier_us, batch_max) if v is not None]
         new_max_us = max(candidates) if candidates else None
         self._advance(batch_id, prev, events, new_max_us, close_all=False)
 
     def finish(self) -> None:
-        """Close every open window (the replay has been read completely)."""
+        """Add the windows that are still open to this run's result.
+
+        Nothing is committed: state and batch ids stay as the last micro-batch
+        left them, and a later run goes on from there.
+        """
         store = self.store
         prev = store.last_complete()
         batch_id = 0 if prev is None else prev + 1
@@ -282,7 +286,10 @@ class FocusStream:
         store.write_out("messages", batch_id, M.to_json_messages(focus=written))
         store.write_state("last_students", batch_id, last_students)
         store.write_state("last_sections", batch_id, last_sections)
-        store.commit(batch_id, new_max_us)
+        if close_all:
+            store.show_uncommitted(batch_id)
+        else:
+            store.commit(batch_id, new_max_us)
 
     # -------------------------------------------------------------- results
 
@@ -292,6 +299,10 @@ class FocusStream:
     def late_rows(self) -> DataFrame:
         return self.store.read_out("late", LATE)
 
+    def late_count(self) -> int:
+        """How many events were dropped because they arrived behind the watermark."""
+        return self.late_rows().count()
+
     def quarantine(self) -> DataFrame:
         return self.store.read_out(
             "quarantine", "seq bigint, kafka_partition int, kafka_offset bigint, event_time timestamp, value string, reason string"

@@ -92,7 +92,7 @@ class LearningStream:
                 F.count(F.lit(1)).alias("n"),
                 F.count_if(quiz).alias("q"),
                 F.count_if(quiz & F.col("is_correct")).alias("k"),
-                F.sum(F.when(timed, F.col("duration"))).alias("time_spent"),
+                S.total(F.when(timed, F.col("duration"))).alias("time_spent"),
                 F.max(F.when(F.col("topic").isNotNull(), order)).alias("o"),
             )
         )
@@ -102,7 +102,7 @@ class LearningStream:
                 F.sum("n").alias("n"),
                 F.sum("q").alias("q"),
                 F.sum("k").alias("k"),
-                F.coalesce(F.sum("time_spent"), F.lit(0).cast("bigint")).alias("time_spent"),
+                F.coalesce(S.total(F.col("time_spent")), F.lit(0).cast("bigint")).alias("time_spent"),
                 F.max_by(F.struct("topic", "o"), F.col("o")).alias("last"),
             )
             .select(
@@ -133,7 +133,7 @@ class LearningStream:
                 F.sum("n").alias("n"),
                 F.sum("q").alias("q"),
                 F.sum("k").alias("k"),
-                F.sum("time_spent").alias("time_spent"),
+                S.total(F.col("time_spent")).alias("time_spent"),
                 F.max_by("last", F.col("last.o")).alias("last"),
             )
         )
@@ -160,11 +160,10 @@ class LearningStream:
 
         seen = store.read_state("seen", prev, SEEN)
         fresh = events.join(seen.select("kafka_partition", "kafka_offset"), D.MESSAGE_KEY, "left_anti")
+        watermark = F.timestamp_micros(F.lit(earlier_us).cast("bigint")) - _delay(self.delay_seconds)
+        late = fresh.filter(F.col("event_time") < watermark)
+        store.write_out("late", batch_id, late.select(*D.ENVELOPE, watermark.alias("watermark")))
         if earlier_us is not None:
-            watermark = F.timestamp_micros(F.lit(earlier_us)) - _delay(self.delay_seconds)
-            store.write_out(
-                "late", batch_id, fresh.filter(F.col("event_time") < watermark).select(*D.ENVELOPE, watermark.alias("watermark"))
-            )
             fresh = fresh.filter(F.col("event_time") >= watermark)
         candidates = [v for v in (earlier_us, batch_max) if v is not None]
         new_max_us = max(candidates) if candidates else None
@@ -172,6 +171,7 @@ class LearningStream:
         self._advance(batch_id, prev, fresh, seen, new_max_us, close_all=False)
 
     def finish(self) -> None:
+        """Add the windows that are still open to this run's result; nothing is committed."""
         store = self.store
         prev = store.last_complete()
         batch_id = 0 if prev is None else prev + 1
@@ -215,10 +215,17 @@ class LearningStream:
             batch_id,
             seen.unionByName(fresh.select("kafka_partition", "kafka_offset", "event_time")).filter(keep_seen),
         )
-        store.commit(batch_id, new_max_us)
+        if close_all:
+            store.show_uncommitted(batch_id)
+        else:
+            store.commit(batch_id, new_max_us)
 
     def insights(self) -> DataFrame:
         return self.store.read_out("insights", INSIGHTS)
 
     def late_rows(self) -> DataFrame:
         return self.store.read_out("late", LATE)
+
+    def late_count(self) -> int:
+        """How many events were dropped because they arrived behind the watermark."""
+        return self.late_rows().count()

@@ -35,6 +35,7 @@ class VersionedStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.attempt = None
+        self.closing: tuple[int, str] | None = None
 
     # ------------------------------------------------------------ commits
 
@@ -79,6 +80,14 @@ class VersionedStore:
             "errorifexists"
         ).parquet(f"{self.root}/_commits/batch={int(batch_id)}")
 
+    def show_uncommitted(self, batch_id: int) -> None:
+        """Let this reader also see the current attempt's output, without committing it.
+
+        The batch id stays free for the next micro-batch, and later runs do not
+        see what this attempt wrote.
+        """
+        self.closing = (int(batch_id), self.attempt)
+
     def clock_after(self, batch_id: int | None) -> int | None:
         """The clock recorded by a committed batch (None before the first)."""
         row = self._commit_row(batch_id)
@@ -122,10 +131,12 @@ class VersionedStore:
     def read_out(self, name: str, schema: str) -> DataFrame:
         """All rows emitted by committed attempts (``schema`` excludes batch and attempt)."""
         commits = self._commits()
-        if commits is None:
+        counted = self.spark.createDataFrame([self.closing] if self.closing else [], "batch bigint, attempt string")
+        if commits is None and not self.closing:
             return self.spark.createDataFrame([], schema)
+        if commits is not None:
+            counted = counted.union(commits.select("batch", "attempt"))
         full = self.spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(f"{self.root}/out/{name}")
-        counted = commits.select("batch", "attempt")
         return full.join(counted, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
     def read_committed_out(self, name: str, batch_id: int, schema: str) -> DataFrame:
