@@ -12,8 +12,9 @@ and every candidate is verified on the whole texts.
 
 * Exact copies are folded into one text first, however many there are.
 * A bucket's members are first compared with its best connected member, not
-  with each other.  Only members that are then still in different groups are
-  compared directly, so no link between different texts is lost.
+  with each other.  Members that are then still in different groups are
+  compared directly where their rarest runs of words allow a link at all, so
+  no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -41,6 +42,11 @@ DRAW_BYTES = 1 << 18
 FREQUENCY_SLOTS = 1 << 16
 RARITY_WEIGHT = 0.25
 
+#: Texts whose total weights differ by less than this factor are compared together.
+WEIGHT_CLASS = 1.03
+#: Allows for rounding where sums of weights are compared.
+_LEAST = 1 - 1e-6
+
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -214,6 +220,46 @@ def verify(pairs: DataFrame, sets: DataFrame, factors: np.ndarray) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").mapInArrow(rows, "a long, b long")
 
 
+def possible_pairs(split: DataFrame, sets: DataFrame, factors: np.ndarray, workspace: Workspace) -> DataFrame:
+    """The pairs (a, b) of different components, one of them ``apart``, that can be similar enough.
+
+    ``split`` has doc, component and apart.  With a text's shingles in order of
+    rarity, two texts share no more weight than either has from their first
+    common shingle on.  So similar texts have a common shingle early in both,
+    and the many texts that share only what all of a large group has never meet.
+    """
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "set", 1 << 20):
+            both, weight = _weights(batch.column("set"), factors)
+            row = (both >> np.uint64(32)).astype(np.int64)
+            total = np.bincount(row, weight, len(batch))[row]
+            docs = batch.column("doc_id").take(pa.array(row))
+            shingle = (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            yield pa.record_batch([docs, shingle, weight, total], names=["doc", "shingle", "weight", "total"])
+
+    wanted = sets.join(split.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
+    found = workspace.save(wanted.mapInArrow(weigh, "doc long, shingle long, weight double, total double"), "shingles")
+    spread = workspace.save(found.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle-texts")
+    from_here = Window.partitionBy("doc").orderBy(F.desc("texts"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    early = found.join(spread, "shingle").withColumn("left", F.sum("weight").over(from_here))
+    early = early.where(F.col("left") >= _LEAST * SIMILARITY * F.col("total")).join(split, "doc")
+    early = workspace.save(early.select("doc", "component", "apart", "shingle", "left", "total"), "early-shingles")
+
+    # Texts meet by shingle and by class of total weight, which tells how early the shingle must be.
+    share, step = _LEAST * SIMILARITY / (1 + SIMILARITY), np.log(WEIGHT_CLASS)
+    weight_class = lambda total: F.floor(F.log(total) / step)
+    x = early.where("apart").select(
+        "shingle", *[F.col(c).alias(f"x_{c}") for c in ("doc", "component", "left", "total")],
+        F.explode(F.sequence(weight_class(F.col("total") * SIMILARITY * _LEAST), weight_class(F.col("total") / SIMILARITY / _LEAST))).alias("class"),
+    )
+    x = x.where(F.col("x_left") >= share * (F.col("x_total") + _LEAST * F.exp(F.col("class") * step)))
+    y = early.withColumn("class", weight_class(F.col("total")))
+    needed = share * (F.col("x_total") + F.col("total"))
+    met = x.join(y, ["shingle", "class"]).where((F.col("x_component") != F.col("component")) & (F.least("x_left", "left") >= needed))
+    return met.select(F.least("x_doc", "doc").alias("a"), F.greatest("x_doc", "doc").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, group_id) for every row of ``docs``; group_id is the group's least doc_id.
 
@@ -245,7 +291,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = workspace.save(verify(tried, candidates, factors), "links")
     groups = workspace.save(connected_components(links, workspace), "groups")
 
-    # Members that are still apart from their bucket's largest group meet all others of the bucket.
+    # Members that are still apart from their bucket's largest group may be linked to others of a bucket.
     place = members.join(groups, members.doc == groups.node, "left").select(
         "band", "bucket", "doc", F.coalesce("component", "doc").alias("component")
     )
@@ -254,11 +300,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     main = parts.groupBy("band", "bucket").agg(
         F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")
     )
-    split = workspace.save(place.join(main.where("parts > 1"), ["band", "bucket"]), "split-buckets")
-    apart = split.where("component <> main").select("band", "bucket", F.col("doc").alias("x"), F.col("component").alias("cx"))
-    others = split.select("band", "bucket", F.col("doc").alias("y"), F.col("component").alias("cy"))
-    rest = apart.join(others, ["band", "bucket"]).where("cx <> cy")
-    rest = rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    split = place.join(main.where("parts > 1"), ["band", "bucket"])
+    split = split.groupBy("doc", "component").agg(F.max(F.expr("component <> main")).alias("apart"))
+    rest = possible_pairs(workspace.save(split, "split-buckets"), candidates, factors, workspace)
+    rest = rest.join(tried, ["a", "b"], "left_anti")
     more = workspace.save(verify(workspace.save(rest, "other-pairs"), candidates, factors), "other-links")
     if more.take(1):
         groups = workspace.save(connected_components(links.union(more), workspace), "final-groups")

@@ -66,6 +66,28 @@ def test_draws_agree_as_often_as_texts_are_alike():
     assert abs((bands[0::2] == bands[1::2]).mean() - alike**near_duplicates.BAND_DRAWS) < 0.04
 
 
+def test_no_link_is_lost_between_many_edited_copies(spark):
+    rng = random.Random(3)
+    base, texts = words(rng, 150, 10**6).split(), []
+    for i in range(160):
+        text = list(base[: rng.choice([150, 150, 140, 120])])
+        for _ in range(rng.randrange(8)):
+            text[rng.randrange(len(text))] = f"edit{rng.randrange(40)}"
+        texts.append(" ".join(text))
+    factors = near_duplicates.rarity(documents(spark, texts))
+    workspace = near_duplicates.Workspace(spark, "test")
+    sets = workspace.save(near_duplicates.shingle_sets(documents(spark, texts)), "sets")
+    held = sets.orderBy("doc_id").toArrow()["set"].combine_chunks()
+    one, two = np.triu_indices(len(texts), 1)
+    alike = near_duplicates.similarity(held.take(one), held.take(two), factors) >= near_duplicates.SIMILARITY
+    split = sets.select(F.col("doc_id").alias("doc"), F.col("doc_id").alias("component"), (F.col("doc_id") % 3 > 0).alias("apart"))
+    pairs = near_duplicates.possible_pairs(split, sets, factors, workspace)
+    found = {(r["a"], r["b"]) for r in near_duplicates.verify(pairs, sets, factors).collect()}
+    wanted = {(int(a), int(b)) for a, b in zip(one[alike], two[alike]) if a % 3 or b % 3}
+    assert found == wanted and len(wanted) > 100
+    assert pairs.count() < len(one) / 2
+
+
 def test_passages_match_brute_force(spark, odd_texts):
     docs = documents(spark, odd_texts)
     got = by_id(passages.remove_passages(docs), "text", "n_words", "n_removed")
