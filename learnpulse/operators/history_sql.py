@@ -306,3 +306,17 @@ FROM insight_log
 WHERE type = 'MENTOR_ALERT' AND mentor_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+STUDENT_FOCUS_DAILY_SQL = """
+SELECT user_id, (first_stored AT TIME ZONE 'UTC')::DATE AS day, count(*) AS windows, avg(focus_score) AS mean_focus_score,
+       count(*) FILTER (WHERE status = 'HIGH_FOCUS') AS high_windows,
+       count(*) FILTER (WHERE status = 'MEDIUM_FOCUS') AS medium_windows,
+       count(*) FILTER (WHERE status = 'LOW_FOCUS') AS low_windows,
+       count(*) FILTER (WHERE is_at_risk) AS at_risk_windows
+FROM (
+    SELECT * EXCLUDE (insight_id, created_at), min(created_at) AS first_stored
+    FROM insight_log WHERE type = 'STUDENT' AND user_id IS NOT NULL
+    GROUP BY ALL
+)
+GROUP BY 1, 2
+"""

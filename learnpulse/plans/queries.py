@@ -22,6 +22,7 @@ from learnpulse.operators import ingest as I
 from learnpulse.operators import learning as L
 from learnpulse.operators import messages as M
 from learnpulse.operators import reports as R
+from learnpulse.operators import study as ST
 from learnpulse.plans import batch as B
 from learnpulse.session import configure, work_dir
 from learnpulse.sources import log_table as LT
@@ -379,3 +380,37 @@ def mentor_alert_load_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_accuracy_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.topic_accuracy_daily(_activity_events(spark, base_dir))
+
+
+# ------------------------------------------------------------------ study habits and follow-up
+
+
+def _staged(spark: SparkSession, events: DataFrame, name: str) -> DataFrame:
+    """Decoded events written once, for jobs that read them more than once."""
+    path = f"{work_dir(spark, name)}/events"
+    events.write.parquet(path)
+    return spark.read.schema(events.schema).parquet(path)
+
+
+def student_focus_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.student_focus_daily(_log(spark, base_dir))
+
+
+def learning_sessions(spark: SparkSession, base_dir: str, gap_seconds: float = ST.SESSION_GAP_SECONDS) -> DataFrame:
+    return ST.learning_sessions(_activity_events(spark, base_dir), gap_seconds)
+
+
+def silent_accounts(spark: SparkSession, base_dir: str, as_of=None, quiet_days: float = ST.QUIET_DAYS) -> DataFrame:
+    events = _activity_events(spark, base_dir).select("user_id", "event_time")
+    return ST.silent_accounts(
+        _read(spark, base_dir, "accounts"), _staged(spark, events, "silent_accounts"), as_of, quiet_days
+    )
+
+
+def study_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.study_plan(_activity_events(spark, base_dir))
+
+
+def mentor_action_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    events = _staged(spark, _focus_events(spark, base_dir), "mentor_action_list")
+    return ST.mentor_action_list(events, FO.student_insights(events, keep_streak=True), FO.section_insights(events))

@@ -39,6 +39,7 @@ CASES = {
     "producer_retry_duplicates": HS.PRODUCER_RETRY_DUPLICATES_SQL,
     "late_focus_events": HS.LATE_FOCUS_EVENTS_SQL,
     "section_focus_daily": HS.SECTION_FOCUS_DAILY_SQL,
+    "student_focus_daily": HS.STUDENT_FOCUS_DAILY_SQL,
     "mentor_alert_load_daily": HS.MENTOR_ALERT_LOAD_DAILY_SQL,
 }
 
