@@ -158,7 +158,8 @@ def late_focus_events(spark: SparkSession, base_dir: str, delay_seconds: float =
 
 
 def late_activity_events(spark: SparkSession, base_dir: str, delay_seconds: float = 5.0) -> DataFrame:
-    return A.late_rows(_activity_events(spark, base_dir), delay_seconds)
+    events = _activity_events(spark, base_dir).select("seq", "kafka_partition", "kafka_offset", "event_time")
+    return A.late_rows(_staged(spark, events, "late_activity_events"), delay_seconds)
 
 
 def producer_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,6 +249,9 @@ def split_insights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route the log into four typed outputs (written); returns the routing index."""
     out = work_dir(spark, "split_insights")
     log = _log(spark, base_dir)
+    # The log is read once; each typed output then reads its own type's folder.
+    log.where(F.col("type").isin(S.FOCUS_TYPES)).write.partitionBy("type").parquet(f"{out}/by_type")
+    log = spark.read.schema(log.schema).parquet(f"{out}/by_type")
     for kind, typed in H.split_insights(log).items():
         typed.write.parquet(f"{out}/{kind}")
     return H.split_index(log)

@@ -97,7 +97,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one of the service's tables from ``base_dir`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
+    schema = TABLE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(base_dir, name)).select(*schema.names)
 
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:

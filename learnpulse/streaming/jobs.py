@@ -10,12 +10,14 @@ them.  Passing the same ``root`` again resumes from its checkpoint.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from learnpulse.operators import focus as FO
 from learnpulse.operators import learning as L
 from learnpulse.session import configure, work_dir
-from learnpulse.sources.tables import read_table_stream
+from learnpulse.sources.tables import read_table_stream, read_topic_stream
 from learnpulse.streaming.focus_stream import FocusStream
 from learnpulse.streaming.learning_stream import LearningStream
 from learnpulse.streaming.live import (
@@ -27,13 +29,31 @@ from learnpulse.streaming.live import (
     LiveLeaderboard,
     LiveSectionState,
 )
-from learnpulse.streaming.microbatch import run_available
+from learnpulse.streaming.microbatch import run_stream
+
+
+@dataclass(frozen=True)
+class Feed:
+    """Where a job reads its topic instead of the table folder, and when its micro-batches run.
+
+    ``Feed("kafka", {"kafka.bootstrap.servers": ..., "subscribe": ...},
+    trigger={"processingTime": "10 seconds"})`` follows a broker until the
+    stream is stopped.
+    """
 
+    source_format: str
+    options: dict[str, str] = field(default_factory=dict)
+    path: str | None = None
+    trigger: dict | None = None
 
-def _run(spark, base_dir, table, processor, root, max_files_per_trigger, name):
+
+def _run(spark, base_dir, table, processor, root, max_files_per_trigger, feed=None):
     configure(spark)
-    stream = read_table_stream(spark, base_dir, table, max_files_per_trigger)
-    run_available(stream, processor.process, f"{root}/_checkpoint", name)
+    if feed:
+        stream = read_topic_stream(spark, feed.source_format, feed.options, feed.path)
+    else:
+        stream = read_table_stream(spark, base_dir, table, max_files_per_trigger)
+    run_stream(stream, processor.process, f"{root}/_checkpoint", trigger=feed.trigger if feed else None)
 
 
 def focus_insights_stream(
@@ -43,11 +63,12 @@ def focus_insights_stream(
     delay_seconds: float = 0.0,
     max_files_per_trigger: int | None = None,
     root: str | None = None,
+    feed: Feed | None = None,
 ) -> DataFrame:
     """The focus job over focus_messages read as a stream; returns every emitted insight."""
     root = root or work_dir(spark, "focus_insights_stream")
     job = FocusStream(spark, root, size, delay_seconds)
-    _run(spark, base_dir, "focus_messages", job, root, max_files_per_trigger, None)
+    _run(spark, base_dir, "focus_messages", job, root, max_files_per_trigger, feed)
     job.finish()
     return job.insights()
 
@@ -58,11 +79,12 @@ def learning_insights_stream(
     delay_seconds: float = 5.0,
     max_files_per_trigger: int | None = None,
     root: str | None = None,
+    feed: Feed | None = None,
 ) -> DataFrame:
     """The learning job over activity_messages read as a stream; returns every emitted result."""
     root = root or work_dir(spark, "learning_insights_stream")
     job = LearningStream(spark, root, L.SUMMARY_WINDOW, L.ALERT_WINDOW, L.ALERT_SLIDE, delay_seconds)
-    _run(spark, base_dir, "activity_messages", job, root, max_files_per_trigger, None)
+    _run(spark, base_dir, "activity_messages", job, root, max_files_per_trigger, feed)
     job.finish()
     return job.insights()
 
@@ -73,17 +95,21 @@ def activity_ingest_stream(
     """Stamped activity messages published from activity_submissions read as a stream."""
     root = root or work_dir(spark, "activity_ingest_stream")
     job = ActivityIngestStream(spark, root)
-    _run(spark, base_dir, "activity_submissions", job, root, max_files_per_trigger, None)
+    _run(spark, base_dir, "activity_submissions", job, root, max_files_per_trigger)
     return job.published()
 
 
 def insight_log_ingest_stream(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None, root: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    max_files_per_trigger: int | None = None,
+    root: str | None = None,
+    feed: Feed | None = None,
 ) -> DataFrame:
     """The insight log built from insight_messages read as a stream."""
     root = root or work_dir(spark, "insight_log_ingest_stream")
     job = InsightLogIngestStream(spark, root)
-    _run(spark, base_dir, "insight_messages", job, root, max_files_per_trigger, None)
+    _run(spark, base_dir, "insight_messages", job, root, max_files_per_trigger, feed)
     return job.log()
 
 
@@ -97,7 +123,7 @@ def live_kpis_stream(
     """Headline figures after the whole insight_log has streamed in."""
     root = root or work_dir(spark, "live_kpis_stream")
     job = LiveKpis(spark, root, lookback_seconds)
-    _run(spark, base_dir, "insight_log", job, root, max_files_per_trigger, None)
+    _run(spark, base_dir, "insight_log", job, root, max_files_per_trigger)
     return job.current()
 
 
@@ -106,7 +132,7 @@ def live_leaderboard_stream(
 ) -> DataFrame:
     root = root or work_dir(spark, "live_leaderboard_stream")
     job = LiveLeaderboard(spark, root, k)
-    _run(spark, base_dir, "insight_log", job, root, max_files_per_trigger, None)
+    _run(spark, base_dir, "insight_log", job, root, max_files_per_trigger)
     return job.current()
 
 
@@ -115,16 +141,20 @@ def live_alert_feed_stream(
 ) -> DataFrame:
     root = root or work_dir(spark, "live_alert_feed_stream")
     job = LiveAlertFeed(spark, root, k)
-    _run(spark, base_dir, "insight_log", job, root, max_files_per_trigger, None)
+    _run(spark, base_dir, "insight_log", job, root, max_files_per_trigger)
     return job.current()
 
 
 def live_section_state_stream(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None, root: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    max_files_per_trigger: int | None = None,
+    root: str | None = None,
+    feed: Feed | None = None,
 ) -> DataFrame:
     root = root or work_dir(spark, "live_section_state_stream")
     job = LiveSectionState(spark, root)
-    _run(spark, base_dir, "insight_messages", job, root, max_files_per_trigger, None)
+    _run(spark, base_dir, "insight_messages", job, root, max_files_per_trigger, feed)
     return job.current()
 
 
@@ -134,5 +164,5 @@ def current_state_upsert(
     """The current-state table after merging every batch of insight_log read as a stream."""
     root = root or work_dir(spark, "current_state_upsert")
     job = CurrentStateUpsert(spark, root)
-    _run(spark, base_dir, "insight_log", job, root, max_files_per_trigger, None)
+    _run(spark, base_dir, "insight_log", job, root, max_files_per_trigger)
     return job.current()

@@ -17,13 +17,10 @@ from learnpulse.operators import history as H
 from learnpulse.operators import decode as D
 from learnpulse.operators import ingest as I
 from learnpulse.sources import log_table as LT
-from learnpulse.sources.tables import INSIGHT_LOG_COLUMNS, spread
+from learnpulse.sources.tables import INSIGHT_LOG_SCHEMA, read_table, spread, table_path
 from learnpulse.streaming.microbatch import VersionedStore
 
 STAMPED = "submission_id bigint, user_id string, event_time timestamp, value string"
-LOG_ROWS = ", ".join(
-    f"`{f.name}` {f.dataType.simpleString()}" for f in LT.STORED_SCHEMA.fields
-)
 
 
 class ActivityIngestStream:
@@ -46,7 +43,11 @@ class ActivityIngestStream:
 
 
 class InsightLogIngestStream:
-    """Parse insight messages and append accepted rows to the log, partitioned by type and day."""
+    """Parse insight messages and append accepted rows to the log.
+
+    The log is the table ``insight_log`` of the job's folder: every dashboard
+    query can read it there, and sees whole batches only.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -61,14 +62,17 @@ class InsightLogIngestStream:
         store.write_out(
             "log",
             batch_id,
-            LT.with_day(parsed.filter(F.col("reason").isNull()).select(*INSIGHT_LOG_COLUMNS)),
+            LT.arrange(parsed.filter(F.col("reason").isNull())),
             partition_by=LT.PARTITION_COLUMNS,
         )
         store.write_out("skipped_counts", batch_id, D.rejected_counts(parsed.filter(F.col("reason").isNotNull())))
+        store.publish("log", batch_id, table_path(store.root, "insight_log"))
         store.commit(batch_id)
 
     def log(self) -> DataFrame:
-        return self.store.read_out("log", LOG_ROWS).select(*INSIGHT_LOG_COLUMNS)
+        if self.store.last_complete() is None:
+            return self.spark.createDataFrame([], INSIGHT_LOG_SCHEMA)
+        return read_table(self.spark, self.store.root, "insight_log")
 
 
 KPI_ROW = "total_active bigint, global_focus_index double, global_focus_percent bigint, at_risk_count bigint"

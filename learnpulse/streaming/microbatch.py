@@ -11,7 +11,8 @@ batch, below the job folder:
     <root>/_commits/batch=<id>/                        written last: names the attempt
 
 Every attempt at a batch writes to folders of its own, so nothing is ever
-overwritten or removed.  The commit record, written last, names the one
+overwritten.  A run removes the state that it wrote itself once two later
+batches are committed, so a long run keeps a constant number of versions.  The commit record, written last, names the one
 attempt that counts (and the event-time clock after it); readers only see
 committed attempts, and a batch that is already committed is skipped when
 Spark replays it after a restart.  So every row is emitted exactly once and
@@ -36,6 +37,7 @@ class VersionedStore:
         self.root = root.rstrip("/")
         self.attempt = None
         self.closing: tuple[int, str] | None = None
+        self._states: list[tuple[int, str]] = []
 
     # ------------------------------------------------------------ commits
 
@@ -79,6 +81,29 @@ class VersionedStore:
         self.spark.createDataFrame([(int(batch_id), self.attempt, clock_us)], COMMIT).write.mode(
             "errorifexists"
         ).parquet(f"{self.root}/_commits/batch={int(batch_id)}")
+        for batch, path in self._states:
+            if batch < batch_id - 1:
+                files, old = self._files(path)
+                files.delete(old, True)
+        self._states = [state for state in self._states if state[0] >= batch_id - 1]
+
+    def _files(self, path: str):
+        """The file system of a path, and the path as that file system takes it."""
+        context = self.spark.sparkContext
+        found = context._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(context._jsc.hadoopConfiguration()), found
+
+    def publish(self, name: str, batch_id: int, table: str) -> None:
+        """Move the current attempt's output into ``table`` in one step, as that batch's folder.
+
+        Any reader of the table sees all of a batch or nothing.  A batch that
+        was published before its commit failed is there already and stays.
+        """
+        files, new = self._files(f"{table}/batch={int(batch_id)}")
+        if not files.exists(new):
+            files.mkdirs(new.getParent())
+            if not files.rename(self._files(self.out_path(name, batch_id))[1], new):
+                raise OSError(f"could not publish batch {batch_id} in {table}")
 
     def show_uncommitted(self, batch_id: int) -> None:
         """Let this reader also see the current attempt's output, without committing it.
@@ -111,6 +136,7 @@ class VersionedStore:
 
     def write_state(self, name: str, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         path = self._path("state", name, batch_id, self.attempt)
+        self._states.append((int(batch_id), path))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -145,21 +171,24 @@ class VersionedStore:
         return self.spark.read.schema(schema).parquet(self._path("out", name, batch_id, row.attempt))
 
 
-def run_available(
+def run_stream(
     stream: DataFrame,
     process,
     checkpoint: str,
     name: str | None = None,
+    trigger: dict | None = None,
 ) -> None:
-    """Run ``process(batch_df, batch_id)`` over everything available, then stop.
+    """Run ``process(batch_df, batch_id)`` on every micro-batch until the stream ends or is stopped.
 
-    ``availableNow`` honours the source's per-trigger limits, so a replay is
-    still cut into several micro-batches when the source asks for it.
+    By default that is when everything available is read; ``availableNow``
+    honours the source's per-trigger limits, so a replay is still cut into
+    several micro-batches.  With ``{"processingTime": "10 seconds"}`` the
+    stream goes on until it is stopped.
     """
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +16,10 @@ from learnpulse.operators import focus as FO
 from learnpulse.operators import history as H
 from learnpulse.operators import learning as L
 from learnpulse.plans import queries as Q
-from learnpulse.sources.tables import read_table
+from learnpulse.sources import log_table as LT
+from learnpulse.sources.tables import INSIGHT_LOG_SCHEMA, read_table
 from learnpulse.streaming import jobs as SJ
+from learnpulse.streaming.microbatch import VersionedStore
 from tests.compare import spark_rows
 
 
@@ -70,7 +74,7 @@ def test_focus_stream_restart_equals_uninterrupted(spark, small):
     files = sorted(os.listdir(os.path.join(full, "focus_messages.parquet")))
     root = os.path.join(tmp, "b")
     from learnpulse.streaming.focus_stream import FocusStream
-    from learnpulse.streaming.microbatch import run_available
+    from learnpulse.streaming.microbatch import run_stream
 
     def add(i):
         src = os.path.join(full, "focus_messages.parquet", files[i])
@@ -84,11 +88,11 @@ def test_focus_stream_restart_equals_uninterrupted(spark, small):
     for i in (0, 1):
         add(i)
     job = FocusStream(spark, root)
-    run_available(read_table_stream(spark, os.path.dirname(growing), "focus_messages", 1), job.process, f"{root}/_checkpoint")
+    run_stream(read_table_stream(spark, os.path.dirname(growing), "focus_messages", 1), job.process, f"{root}/_checkpoint")
     for i in (2, 3):
         add(i)
     job = FocusStream(spark, root)
-    run_available(read_table_stream(spark, os.path.dirname(growing), "focus_messages", 1), job.process, f"{root}/_checkpoint")
+    run_stream(read_table_stream(spark, os.path.dirname(growing), "focus_messages", 1), job.process, f"{root}/_checkpoint")
     job.finish()
     assert spark_rows(job.insights()) == uninterrupted
 
@@ -138,3 +142,45 @@ def test_ingest_streams_equal_batch(spark, small):
     state = SJ.live_section_state_stream(spark, base2, max_files_per_trigger=1)
     assert state.count() == state.select("level", "entity").distinct().count()
     assert state.filter(F.col("entity").isNull()).count() == 0
+
+
+def test_running_stream_feeds_the_dashboards(spark, small, tmp_path):
+    """A stream that runs until stopped, from a chosen format, leaves a log that dashboard queries read."""
+    base, root = split_table(small, "insight_messages", 4, str(tmp_path / "in")), str(tmp_path / "job")
+    feed = SJ.Feed("parquet", {"maxFilesPerTrigger": "1"}, f"{base}/insight_messages.parquet", {"processingTime": "1 second"})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(SJ.insight_log_ingest_stream, spark, base, root=root, feed=feed)
+        published = os.path.join(root, "_commits", "batch=3", "_SUCCESS")
+        until = time.monotonic() + 120
+        while not os.path.exists(published) and not running.done() and time.monotonic() < until:
+            time.sleep(0.5)
+        for query in spark.streams.active:
+            query.stop()
+        log = running.result()
+    batch = Q.insight_log_ingest(spark, small)
+    assert log.count() == batch.count() > 0
+    assert spark_rows(Q.global_kpis(spark, root)) == spark_rows(H.global_kpis(batch))
+
+
+def test_a_failed_attempt_is_never_seen_and_old_state_goes(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path))
+    for batch in range(6):
+        for attempt in range(2):
+            assert store.begin(batch)
+            store.write_state("n", batch, spark.range(1))
+            store.write_out("rows", batch, spark.range(batch + 1))
+            if attempt:
+                store.publish("rows", batch, f"{tmp_path}/table")
+                store.commit(batch)
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 21
+    assert len(list(tmp_path.glob("state/n/batch=*/attempt=*"))) == 4
+
+
+def test_log_keeps_any_type(spark, tmp_path):
+    """Made-up types: none, empty, unknown and longer than a folder name can be."""
+    types = [None, "", "HEARTBEAT", "x" * 300, "STUDENT"]
+    empty = spark.createDataFrame([], INSIGHT_LOG_SCHEMA).drop("type", "insight_id")
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(types)], "insight_id string, type string")
+    LT.write_log(rows.unionByName(empty.withColumns({"insight_id": F.lit(""), "type": F.lit("")}), True), str(tmp_path / "log"))
+    found = {r.insight_id: r.type for r in LT.read_log(spark, str(tmp_path / "log")).collect()}
+    assert found == {str(i): t for i, t in enumerate(types)}
