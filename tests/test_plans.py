@@ -95,7 +95,12 @@ def test_history_scans_prune_columns(spark, sample):
 
 
 def test_json_parsed_by_one_operator_after_the_spread(spark, sample):
-    lines = plan_of(Q.student_windows(spark, sample)).splitlines()
+    assert "REPARTITION_BY_NUM" not in plan_of(Q.student_windows(spark, sample))
+    spark.conf.set("spark.learnpulse.spreadPartitions", "4")
+    try:
+        lines = plan_of(Q.student_windows(spark, sample)).splitlines()
+    finally:
+        spark.conf.unset("spark.learnpulse.spreadPartitions")
     parsing = [i for i, line in enumerate(lines) if "parseJson" in line]
     assert len(parsing) == 1
     assert lines[parsing[0]].lstrip(" :+-").startswith("Project")
