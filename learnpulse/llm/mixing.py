@@ -4,19 +4,25 @@ Each source gets a share of the mix by its weight, up to a limit on how often
 its documents may repeat.  A document's expected copies are its source's target
 over the source's size.  The whole part is certain; the rest is an inclusion
 probability, and documents enter in the order of their random odds over their
-inclusion odds until the target is reached.  The random numbers are hashes of
-doc_id, so reruns agree.
-
-Only one row per source decides for all its documents (the last rank that
-enters), so the documents themselves are joined with a table of sources and
-never sorted.  Ranks are summed in narrow bands first; single documents are
-only ordered in the band where a source reaches its target.
+inclusion odds until the target is reached.  A document too long for what is
+still missing is passed over, and later ones that fit enter.  The random numbers
+are hashes of doc_id, so reruns agree.
+
+Only one row per source decides for all its documents, so the documents
+themselves are joined with a table of sources and never sorted.  Up to the first
+document that does not fit, that row needs one rank.  What is missing only
+shrinks from there, so of the documents of one size those that enter come before
+those that do not, and one rank for each size says which.  Ranks are summed in
+narrow bands first; single documents are only ordered in the band where a source
+first meets a document that does not fit, and where later ones may still enter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from learnpulse.functions.ordering import rank_globally
@@ -69,6 +75,39 @@ def log_odds(seed: int, part: Column) -> Column:
     return F.ln(uniform) - F.ln(1 - uniform) - F.ln(part) + F.ln(1 - part)
 
 
+def last_that_fit(ranked: pa.Table) -> pa.Table:
+    """Fill a source's gap in rank order: the last document of each size that enters, and all words that do."""
+    ranked = ranked.take(pc.sort_indices(ranked, [("odds", "ascending"), ("doc_id", "ascending")], null_placement="at_start"))
+    gap, filled = ranked["gap"][0].as_py(), 0
+    last: dict[int, int] = {}
+    for at, size in enumerate(ranked["size"].to_pylist()):
+        if filled + size <= gap:
+            filled += size
+            last[size] = at
+    ends = ranked.take(pa.array(last.values(), pa.int64())).select(["source", "size", "odds", "doc_id"])
+    return ends.append_column("filled", pa.array([filled] * len(last), pa.int64()))
+
+
+def fill_gaps(left: DataFrame) -> DataFrame:
+    """(source, ends, filled): which documents of ``left`` enter behind the first one that did not fit.
+
+    ``ends`` maps a size to the last rank that enters.  Of one size no more can
+    enter than fill the gap alone, so only the first bands of each size are ordered.
+    """
+    fitting = left.where((F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+    counts = fitting.groupBy("source", "size", "gap", "band").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("source", "size").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    reach = counts.where((F.col("earlier") + 1) * F.col("size") <= F.col("gap")).groupBy("source", "size").agg(F.max("band").alias("reach"))
+    reach = reach.withColumnsRenamed({"source": "_from", "size": "_size"})
+    near = fitting.join(reach, fitting.source.eqNullSafe(F.col("_from")) & (F.col("size") == F.col("_size")) & (F.col("band") <= F.col("reach")))
+    near = near.select("source", "size", "odds", "doc_id", "gap")
+    kind = left.schema["doc_id"].dataType.simpleString()
+    ends = near.groupBy("source").applyInArrow(last_that_fit, f"source string, size long, odds double, doc_id {kind}, filled long")
+    entries = F.collect_list(F.struct("size", F.struct("odds", "doc_id")))
+    return ends.groupBy("source").agg(F.map_from_entries(entries).alias("ends"), F.max("filled").alias("filled"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -110,37 +149,45 @@ def mix_sources(
     )
     cut = workspace.save(cut, "cuts")
 
-    # One more document, the one that comes nearest to what is still missing.
     entered = (F.col("band") < F.col("last_band")) | (
         (F.col("band") == F.col("last_band")) & F.coalesce(F.struct("odds", "doc_id") <= F.col("end"), F.lit(False))
     )
     left = drawn.join(cut, drawn.source.eqNullSafe(F.col("_source"))).where(~entered)
-    gap = F.col("need") - F.col("so_far")
-    top = left.where((F.col("size") > 0) & (F.abs(gap - F.col("size")) < gap)).groupBy("source").agg(
-        F.min(F.struct(F.abs(gap - F.col("size")).alias("off"), "odds", "doc_id"))["doc_id"].alias("top_up")
+    left = left.select("doc_id", "source", "size", "odds", "band", (F.col("need") - F.col("so_far")).alias("gap"))
+    filled = workspace.save(fill_gaps(left).withColumnRenamed("source", "_filled"), "filled")
+
+    # One more document, the one that comes nearest to what is still missing.  All that are left are longer than that.
+    gap = F.col("gap") - F.coalesce("filled", F.lit(0))
+    out = ~F.coalesce(F.struct("odds", "doc_id") <= F.try_element_at("ends", F.col("size")), F.lit(False))
+    top = left.join(filled, left.source.eqNullSafe(F.col("_filled")), "left").where(out).withColumn("gap", gap)
+    top = top.where((F.col("size") > F.col("gap")) & (F.col("size") < 2 * F.col("gap"))).groupBy("source").agg(
+        F.min(F.struct("size", "odds", "doc_id"))["doc_id"].alias("top_up")
     )
     top = top.withColumnRenamed("source", "_top")
     rules = targets.join(cut, targets.source.eqNullSafe(F.col("_source")), "left").join(
-        top, targets.source.eqNullSafe(F.col("_top")), "left"
-    )
+        filled, targets.source.eqNullSafe(F.col("_filled")), "left"
+    ).join(top, targets.source.eqNullSafe(F.col("_top")), "left")
     rules = workspace.save(
-        rules.select(F.struct("source", "source_size", "target", "whole", "part", "last_band", "end", "top_up").alias("_mix")), "rules"
+        rules.select(F.struct("source", "source_size", "target", "whole", "part", "last_band", "end", "ends", "top_up").alias("_mix")), "rules"
     )
 
-    joined = docs.join(rules, docs.source.eqNullSafe(F.col("_mix.source")))
+    sized = docs.select("*", size_in_words(F.col("text")).alias("_mix_size"))
+    joined = sized.join(rules, docs.source.eqNullSafe(F.col("_mix.source")))
     part = F.col("_mix.part")
     uniform_odds = F.when(part > 0, log_odds(seed, part))
     band = F.floor(uniform_odds * BANDS)
+    rank = F.struct(uniform_odds.alias("odds"), "doc_id")
     enters = (
         F.col("_mix.last_band").isNull()
         | (band < F.col("_mix.last_band"))
-        | ((band == F.col("_mix.last_band")) & F.coalesce(F.struct(uniform_odds.alias("odds"), "doc_id") <= F.col("_mix.end"), F.lit(False)))
+        | ((band == F.col("_mix.last_band")) & F.coalesce(rank <= F.col("_mix.end"), F.lit(False)))
+        | F.coalesce(rank <= F.try_element_at("_mix.ends", F.col("_mix_size")), F.lit(False))
         | F.coalesce(F.col("doc_id") == F.col("_mix.top_up"), F.lit(False))
     )
     copies = F.col("_mix.whole") + F.when((part > 0) & enters, 1).otherwise(0)
     return joined.select(
         *[docs[name] for name in docs.columns],
-        size_in_words(docs["text"]).alias("mix_size"),
+        F.col("_mix_size").alias("mix_size"),
         F.col("_mix.source_size").alias("mix_source_size"),
         F.col("_mix.target").alias("mix_target"),
         copies.alias("mix_copies"),

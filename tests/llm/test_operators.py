@@ -145,6 +145,17 @@ def test_mix_comes_near_its_targets(spark):
     assert again == {doc_id: (copies,) for doc_id, copies in zip(rows["doc_id"], rows["mix_copies"])}
 
 
+def test_mix_passes_over_a_document_too_long_for_the_gap(spark):
+    rng = random.Random(8)
+    names = [f"s{i}" for i in range(12)]
+    texts = [words(rng, rng.randrange(5, 60)) for _ in range(12 * 60)] + [words(rng, 3500) for _ in names]
+    rows = mixing.mix_sources(documents(spark, texts, sources=names), weights=(1,), share=0.3, most_copies=1).toPandas()
+    assert len(rows) == len(texts)
+    for _, source in rows.groupby("source"):
+        missing = source["mix_target"].iloc[0] - (source["mix_size"] * source["mix_copies"]).sum()
+        assert abs(missing) <= source.loc[source["mix_copies"] == 0, "mix_size"].min() / 2
+
+
 def test_shards_fit_and_split_only_where_needed(spark):
     texts = ["x" * (i % 50) for i in range(400)] + ["y" * 5000, None]
     docs = documents(spark, texts).union(documents(spark, ["z" * 90]).selectExpr("7L", "text", "lang", "source", "n_chars", "shard", "n_words").crossJoin(spark.range(50).select()))
