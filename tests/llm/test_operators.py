@@ -212,6 +212,27 @@ def test_url_rules_and_equivalents(spark):
     assert rows[4] == rows[5] == ("", "", None, "allow") and rows[6][2] == "com/" and rows[7][3] == "allow"
 
 
+def test_declared_links_in_any_form(spark):
+    addresses = {
+        "page.html": "h.org/a/b/page.html", "../x": "h.org/a/x", "./": "h.org/a/b/", "../../../x/.": "h.org/x/", "?id=2": "h.org/a/b/c?id=2",
+        "#top": "h.org/a/b/c?q=1", "/r/../s": "h.org/s", "//I.org": "i.org/", "https://i.org/x?u=http://j.org/": "i.org/x?u=http://j.org/",
+        "http://h.org/x?page=2&amp;ref=x": "h.org/x?page=2&ref=x", "/x?a=1&copy=2&reg;&#38;&#x2F;&#0150;&no": "h.org/x?a=1&copy=2\u00ae&/\u2013&no",
+        "a?next=http://j.org/": "h.org/a/b/a?next=http://j.org/",
+    }
+    tags = ['<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">']
+    rows = [("http://h.org/a/b/c?q=1#f", tag.format(target)) for target in [*addresses, "mailto:me"] for tag in tags]
+    rows.append(("http://h.org/", '<base href="/k/"><link rel=canonical href=x>'))
+    found = url_rules.declared_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    expected = [("h.org/a/b/c?q=1", address) for address in addresses.values() for _ in tags] + [("h.org/", "h.org/k/x")]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_verdicts_reach_relative_aliases(spark):
+    rows = [(1, "http://h.org/a/c", '<link rel=canonical href="../x?p=2&amp;ref=x">'), (2, "http://h.org/x?p=2&ref=x", '<meta http-equiv=refresh content="0;url=/no/">')]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.verdict for r in url_rules.judge_urls(pages, [("block", "h.org", "/no/")]).collect()} == {"block"}
+
+
 def pair_cosine(one, two):
     """The exact cosine of two texts' counts of neighbouring words, which fingerprints estimate."""
     counts = []
