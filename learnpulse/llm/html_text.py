@@ -49,8 +49,8 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"(?<![^\s\"'/])(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?(?=[\s/\"']|\Z)", re.I)
 NAME_PART = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
-#: A sibling of the best element joins it with this share of its points.
-SIBLING_SHARE = 0.2
+#: Text around the best element belongs to the article if less than this share of it is links.
+MOST_LINKS = 0.3
 
 
 class Element:
@@ -185,16 +185,23 @@ def main_text(page: str) -> str:
         return ""
     best = max(inside, key=lambda node: (score(node), -node.order))
     article = next((node for node in _ancestors(best) if node.tag == "article"), None)
-    best = article or best
-    kept = {best}
-    for node in inside:
-        if node.parent is best.parent and node is not best and best.parent is not None and article is None:
-            links = inside[node][1] / max(inside[node][0], 1)
-            if links < 0.3 and (score(node) >= SIBLING_SHARE * score(best) or node.tag in ("p", "h1", "h2", "h3", "pre", "blockquote")):
-                kept.add(node)
-        elif article is not None and node.tag == "article" and node.parent is article.parent:
-            kept.add(node)
-    return " ".join(block for holder, block in blocks if any(node in kept for node in _ancestors(holder)))
+    if article is not None:
+        kept = {node for node in inside if node is article or (node.tag == "article" and node.parent is article.parent)}
+        return " ".join(block for holder, block in blocks if any(node in kept for node in _ancestors(holder)))
+    around = list(_ancestors(best))[1:]
+    whole = next((node for node in _ancestors(best) if node.tag == "main"), None)
+
+    def belongs(holder: Element) -> bool:
+        line = list(_ancestors(holder))
+        if best in line:
+            return True
+        if whole is not None and whole not in line:
+            return False
+        if holder in around:
+            return holder.link_chars < MOST_LINKS * holder.chars
+        return any(inside[node][1] < MOST_LINKS * inside[node][0] for node in line if node not in around)
+
+    return " ".join(block for holder, block in blocks if belongs(holder))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

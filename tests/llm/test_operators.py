@@ -201,6 +201,15 @@ def test_page_text():
     assert html_text.main_text("<body><div><p>Cut off in the mid") == "Cut off in the mid"
 
 
+def test_page_text_keeps_short_sections():
+    long = "".join(f"<p>{'Many words, and more of them. ' * 14}{i}</p>" for i in range(5))
+    rest = "<section><h4>Short</h4><p>One sentence.</p></section><ul><li>First</li><li>See <a href=/x>x</a> for the rest</li></ul><table><tr><td>7</td></tr></table>"
+    links = "<div><a href=/1>One page</a> <a href=/2>Another page</a></div>"
+    for around in ("<main>{}</main><div>Elsewhere</div>", "<div><div>{}</div></div>"):
+        found = html_text.main_text("<body>" + around.format(f"<h5>Top</h5><section>{long}</section>{rest}{links}") + "</body>")
+        assert found.startswith("Top Many words,") and found.endswith("them. 4 Short One sentence. First See x for the rest 7")
+
+
 def test_url_rules_and_equivalents(spark):
     urls = ["HTTP://WWW.Example.com/en/1?x", "http://b.org/x#top", "https://c.org/y", "http://d.org/z", None, "no scheme", "http://xexample.com/en/", "http://e.org/"]
     pages = spark.createDataFrame([(i, u, '<link rel="canonical" href="http://c.org/y">' if i == 1 else None) for i, u in enumerate(urls)], "page_id long, url string, html string")
