@@ -4,9 +4,10 @@ The network reads a text in stretches of 64 bytes, once forwards and once
 backwards, and labels every byte.  A document's probabilities are the mean over
 all its bytes, so every part of a text counts and long texts need no cutting.
 
-It is trained here, by backpropagation through time, on a bounded sample of
-labelled documents.  The trained weights are a few thousand numbers and travel
-with the tasks that label all documents.
+It is trained here, by backpropagation through time, on stretches from anywhere
+in a sample of each language's documents, for longer the more languages there
+are.  The trained weights are a few thousand numbers and travel with the tasks
+that label all documents.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from learnpulse.llm.wordhash import small_batches
 UNDETERMINED = "und"
 STRETCH = 64
 HIDDEN = 8
-#: The training sample: documents of each language, and languages (the most frequent ones).
+#: The training sample: documents of each language, and stretches of each document.
 SAMPLE_PER_LANGUAGE = 500
-MAX_LANGUAGES = 64
-SAMPLE_BYTES = 4000
+STRETCHES = 16
+#: Training steps at least, and for each language.
 STEPS = 250
+STEPS_PER_LANGUAGE = 4
 BATCH = 256
+#: Stretches labelled at once, fewer where they have more languages to choose from.
 _ROWS = 8192
 
 
@@ -100,23 +103,21 @@ class Network:
         return found
 
 
-def fit(texts: list[bytes], labels: list[str], seed: int = 7) -> Network:
-    """Train a network on labelled texts with Adam; equal samples give equal networks."""
-    languages = sorted(set(labels))
+def fit(stretches: list[bytes], labels: list[str], seed: int = 7) -> Network:
+    """Train a network on labelled stretches with Adam; equal samples give equal networks."""
+    languages, members = np.unique(np.array(labels, dtype=object), return_inverse=True)
+    languages = languages.tolist()
     rng = np.random.default_rng(seed)
     network = Network.start(languages, rng)
-    groups = [[np.frombuffer(x, np.uint8) for x, label in zip(texts, labels) if label == language] for language in languages]
+    sample = np.frombuffer(b"".join(x.ljust(STRETCH) for x in stretches), np.uint8).reshape(-1, STRETCH)
+    groups = np.split(np.argsort(members, kind="stable"), np.cumsum(np.bincount(members))[:-1])
+    steps = max(STEPS, STEPS_PER_LANGUAGE * len(languages)) if len(languages) > 1 else 0
     mean = {name: np.zeros_like(w) for name, w in network.weights.items()}
     spread = {name: np.zeros_like(w) for name, w in network.weights.items()}
-    for step in range(1, STEPS + 1 if len(languages) > 1 else 1):
+    for step in range(1, steps + 1):
         answers = rng.integers(0, len(languages), BATCH)
-        data = np.full((STRETCH, BATCH), 32, np.uint8)
-        for i, answer in enumerate(answers):
-            text = groups[answer][rng.integers(len(groups[answer]))]
-            at = rng.integers(0, max(1, len(text) - STRETCH // 2))
-            part = text[at : at + STRETCH]
-            data[: len(part), i] = part
-        rate = 0.02 * (1 - step / (STEPS + 1))
+        data = np.ascontiguousarray(sample[[groups[answer][rng.integers(len(groups[answer]))] for answer in answers]].T)
+        rate = 0.02 * (1 - step / (steps + 1))
         for name, gradient in network.gradients(data, answers).items():
             mean[name] = 0.9 * mean[name] + 0.1 * gradient
             spread[name] = 0.99 * spread[name] + 0.01 * gradient * gradient
@@ -141,8 +142,9 @@ def label_texts(network: Network, column: pa.Array) -> np.ndarray:
     padded = padded.reshape(-1, STRETCH)
     owner = np.repeat(np.arange(len(column)), stretches)
     length = np.minimum(sizes[owner] - (np.arange(len(owner)) - firsts[owner]) * STRETCH, STRETCH)
-    for start in range(0, len(padded), _ROWS):
-        rows = slice(start, start + _ROWS)
+    at_once = max(1, min(_ROWS, 16 * _ROWS // len(network.languages)))
+    for start in range(0, len(padded), at_once):
+        rows = slice(start, start + at_once)
         found, _ = network.probabilities(np.ascontiguousarray(padded[rows].T))
         found *= (np.arange(STRETCH)[:, None] < length[rows])[:, :, None]
         np.add.at(total, owner[rows], found.sum(axis=0))
@@ -150,16 +152,19 @@ def label_texts(network: Network, column: pa.Array) -> np.ndarray:
 
 
 def training_sample(labelled: DataFrame) -> tuple[list[bytes], list[str]]:
-    """Up to SAMPLE_PER_LANGUAGE documents of each of the MAX_LANGUAGES most frequent languages.
+    """Stretches from anywhere in up to SAMPLE_PER_LANGUAGE documents of every language, and their languages.
 
-    Documents are chosen by the hash of their id, so reruns choose the same.
+    Documents and places are chosen by hashes of the document's id, so reruns choose the same.
     """
     usable = labelled.where("lang is not null and text is not null and text <> ''")
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    starts = F.greatest(F.octet_length("text") - STRETCH // 2, F.lit(1))
+    at = lambda i: (F.pmod(F.xxhash64("doc_id", i), starts) + 1).cast("int")
+    draw = lambda data: F.transform(F.sequence(F.lit(1), F.lit(STRETCHES)), lambda i: F.substring(data, at(i), F.lit(STRETCH)))
+    drawn = F.get(F.transform(F.array(F.col("text").cast("binary")), draw), F.lit(0))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.where(F.col("lang").isin([row["lang"] for row in counts])).select("lang", "doc_id", F.left("text", F.lit(SAMPLE_BYTES)).alias("text"))
-    chosen = chosen.withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LANGUAGE).orderBy("lang", "place").collect()
-    return [row["text"].encode("utf-8", "surrogatepass") for row in chosen], [row["lang"] for row in chosen]
+    chosen = usable.select("lang", "doc_id", drawn.alias("drawn")).withColumn("place", place)
+    rows = chosen.where(F.col("place") <= SAMPLE_PER_LANGUAGE).orderBy("lang", "place").select("lang", "drawn").collect()
+    return [bytes(x) for row in rows for x in row["drawn"]], [row["lang"] for row in rows for _ in row["drawn"]]
 
 
 def identify_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -169,14 +174,14 @@ def identify_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
     text that is null or has no letter, or any text if there was nothing to
     learn from, is ``und`` with score 0.
     """
-    texts, labels = training_sample(docs.where(learn_from))
-    network = fit(texts, labels) if texts else Network([UNDETERMINED], Network.start([UNDETERMINED], np.random.default_rng(0)).weights)
+    stretches, labels = training_sample(docs.where(learn_from))
+    network = fit(stretches, labels) if stretches else Network([UNDETERMINED], Network.start([UNDETERMINED], np.random.default_rng(0)).weights)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*network.languages, UNDETERMINED], dtype=object)
         for batch in small_batches(batches, "text", 1 << 20):
             found = label_texts(network, batch.column("text"))
-            lettered = batch.column("lettered").to_numpy(zero_copy_only=False) & bool(texts)
+            lettered = batch.column("lettered").to_numpy(zero_copy_only=False) & bool(stretches)
             best = np.where(lettered, found.argmax(axis=1), len(names) - 1)
             score = np.where(lettered, np.clip(found.max(axis=1), 0, 1), 0.0)
             yield pa.record_batch([batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])

@@ -190,6 +190,24 @@ def test_language_of_held_out_texts(spark):
     assert found[300] == found[301] == ("und", 0.0)
 
 
+def test_every_language_is_learned(spark):
+    rng = random.Random(3)
+    letters = ["".join(rng.sample("abcdefghijklmnopqrstuvwxyz", 9)) for _ in range(67)]
+    make = lambda kind: " ".join("".join(rng.choice(kind) for _ in range(5)) for _ in range(60))
+    rows = [(i, make(letters[i % 67]), f"l{i % 67:02}") for i in range(67 * 15)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = by_id(language_id.identify_languages(docs, F.col("doc_id") < 67 * 12), "lang_pred")
+    right = Counter(lang for i, _, lang in rows[67 * 12 :] if found[i] == (lang,))
+    assert len(right) == 67 and right.total() >= 0.97 * 67 * 3
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    docs = spark.createDataFrame([(i, "same header " * 400 + "own words " * 800, "aa") for i in range(5)], "doc_id long, text string, lang string")
+    stretches, labels = language_id.training_sample(docs)
+    assert any(b"own words" in stretch for stretch in stretches) and any(b"same header" in stretch for stretch in stretches)
+    assert set(labels) == {"aa"}
+
+
 def test_page_text():
     page = """<html><head><title>T</title><script>if (a<b) x("</p>")</script></head><body>
     <div id="menu"><a href=/a>Home</a></div><header>Site</header><div class="cookie-notice">We use cookies, really.</div>
