@@ -15,105 +15,22 @@ share is no hot spot.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from learnpulse.llm.staging import Workspace
+from learnpulse.llm.tokens import BATCH_BYTES, WordEncoder, column_tokens
+from learnpulse.llm.wordhash import small_batches
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 SALTS = 256
 
-#: Distinct words whose tokens a Python worker remembers.
-REMEMBERED = 800_000
-
-#: White space as the tokenizer's split pattern has it.
-_WHITE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-_CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-
-_LETTERS_MARKS = re.compile(r"(\w+)([^\w\s]+)")
-_TWO_LINES = re.compile(r"(\S+)\n(\S+)")
-
-
-class _Irregular(Exception):
-    """A text with white space other than single spaces between words."""
-
-
-class Encoder(dict):
-    """Token ids of texts, as little-endian 32-bit bytes, remembered by word.
-
-    A byte-level tokenizer never joins a word with the space after it, so a
-    text's tokens are those of its words, each with the white space before it.
-    """
-
-    _loaded: dict[str, Encoder] = {}
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.unspaced: dict[str, bytes] = {}
-
-    @classmethod
-    def load(cls, path: str) -> Encoder:
-        if path not in cls._loaded:
-            cls._loaded[path] = cls(path)
-        return cls._loaded[path]
-
-    def tokens(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        """The tokens of a word after a space.
-
-        The tokenizer also splits between letters and the marks after them, and
-        around a line break, so such words are put together from their parts.
-        """
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _Irregular
-        if parts := _LETTERS_MARKS.fullmatch(word):
-            letters, marks = parts.groups()
-            if letters.isalpha():
-                return self[letters] + self.bare(marks)
-        elif parts := _TWO_LINES.fullmatch(word):
-            return self[parts[1]] + self.bare("\n") + self.bare(parts[2])
-        if len(self) >= REMEMBERED:
-            self.clear()
-        found = self[word] = self.tokens(" " + word)
-        return found
-
-    def bare(self, text: str) -> bytes:
-        """The tokens of a text on its own, remembered while there is room."""
-        found = self.unspaced.get(text)
-        if found is None:
-            found = self.tokens(text)
-            if len(self.unspaced) < REMEMBERED // 8:
-                self.unspaced[text] = found
-        return found
-
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        first, *rest = text.split(" ")
-        try:
-            if not first or first[0].isspace() or first[-1].isspace():
-                raise _Irregular
-            return self.tokens(first) + b"".join(map(self.__getitem__, rest))
-        except _Irregular:
-            return b"".join(
-                self[chunk[1:]] if chunk[0] == " " and chunk[1:] and not chunk[1].isspace() and not chunk[-1].isspace() else self.tokens(chunk)
-                for chunk in _CHUNK.findall(text)
-            )
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """The documents' token sequences, each ended by SEPARATOR, cut into pieces.
 
@@ -121,27 +38,27 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -
     document may be shorter than ``size``.
     """
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder.load(tokenizer)
-        end = np.array([SEPARATOR], dtype="<u4").tobytes()
-        for batch in batches:
-            out, held = [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text) + end
-                total = len(ids) // 4
-                starts = [0, *range(total % size or size, total, size)]
-                for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], total])):
-                    part = ids[4 * start : 4 * stop]
-                    out.append((doc_id, piece, start, stop - start, zlib.crc32(part), part))
-                held += len(ids)
-                if held > 16 << 20:
-                    yield pd.DataFrame(out, columns=names)
-                    out, held = [], 0
-            yield pd.DataFrame(out, columns=names)
-
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder.load(tokenizer)
+        for batch in small_batches(batches, "text", BATCH_BYTES):
+            ids, begins = column_tokens(encoder, batch.column("text"))
+            ids = np.insert(ids, begins[1:], SEPARATOR).astype("<u4")
+            totals = np.diff(begins) + 1
+            # A document's pieces end at whole multiples of ``size`` before its own end.
+            pieces = -(-totals // size)
+            row = np.repeat(np.arange(len(totals)), pieces)
+            number = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            stop = totals[row] - (pieces[row] - 1 - number) * size
+            start = np.maximum(stop - size, 0)
+            before = (np.cumsum(totals) - totals)[row]
+            ends = 4 * np.append(before + start, len(ids)).astype(np.int32)
+            held = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip((before + start).tolist(), (before + stop).tolist())]
+            columns = [batch.column("doc_id").take(pa.array(row)), pa.array(number, pa.int32()), start, stop - start, pa.array(sums, pa.int64()), held]
+            yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(rows, schema)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(rows, schema)
 
 
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:

@@ -7,7 +7,8 @@ import os
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from learnpulse.llm import fingerprints, html_text, language_id, mixing, near_duplicates, packing, passages, quality, sharding, url_rules
+from learnpulse.llm import fingerprints, html_text, language_id, mixing, near_duplicates, packing, passages, quality, sharding, token_files, url_rules
+from learnpulse.llm.staging import Workspace
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +97,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     found = language_id.identify_languages(docs, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+#: The id that ends a document in the corpus's token files.
+END_ID = 2
+
+
+def corpus_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus written as compressed token files, and what they say of each document when read back."""
+    path = Workspace(spark, "token-files").path
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(_table(spark, folder, "documents"), tokenizer, END_ID, path)
+    found = token_files.read_token_files(spark, path)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
