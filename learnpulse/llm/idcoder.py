@@ -42,33 +42,44 @@ _LOW = np.uint64(0xFFFFFFFF)
 _FULL = np.uint64(1 << 32)
 
 
-class _Order:
-    """The predictions of one order for blocks coded side by side.
+#: A context's record after a wrong and after a right guess, by its record before.
+_AFTER = np.array([[right >> 1 for right in range(_MOST_RIGHT + 1)], [min(right + 1, _MOST_RIGHT) for right in range(_MOST_RIGHT + 1)]], dtype=np.int32).reshape(-1)
 
-    A context's entry holds the id that it predicts (16 bits) and its record.
+
+class _Contexts:
+    """The guesses of both orders for blocks coded side by side: first the longer contexts, then the shorter.
+
+    A context's entry holds the id that it predicts (16 bits) and its record.  A
+    wrong guess costs half the record, and one without a record is replaced.
     """
 
     def __init__(self, blocks: int):
-        self.first = np.arange(blocks, dtype=np.int64) << SLOT_BITS
-        self.entries = np.zeros(blocks << SLOT_BITS, dtype=np.int32)
-        self.lane = np.arange(blocks, dtype=np.int64) * (_MOST_RIGHT + 1)
-        self.trust = np.full(blocks * (_MOST_RIGHT + 1), 1 << (_TRUST_BITS - 3), dtype=np.int32)
+        self.first = np.arange(2 * blocks, dtype=np.int64) << SLOT_BITS
+        self.entries = np.zeros(2 * blocks << SLOT_BITS, dtype=np.int32)
+        self.lane = np.arange(2 * blocks, dtype=np.int64) * (_MOST_RIGHT + 1)
+        self.trust = np.full(2 * blocks * (_MOST_RIGHT + 1), 1 << (_TRUST_BITS - 3), dtype=np.int32)
 
-    def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The predicted ids, and how far to trust them."""
-        self.at = self.first + (context >> np.uint32(32 - SLOT_BITS))
-        entry = self.entries[self.at]
+        self.at = self.first + (contexts >> np.uint32(32 - SLOT_BITS))
+        entry = self.entries.take(self.at)
         self.guess, self.right = entry & 0xFFFF, entry >> 16
         self.state = self.lane + self.right
-        self.now = self.trust[self.state]
+        self.now = self.trust.take(self.state)
         return self.guess, self.now
 
     def learn(self, ids: np.ndarray) -> None:
+        """Take note of the ids that came, given once for each order."""
         hit = self.guess == ids
-        self.trust[self.state] = self.now + (((hit * np.int32((1 << _TRUST_BITS) - 2 * _LEAST_TRUST)) + _LEAST_TRUST - self.now) >> _TRUST_STEP)
-        # A wrong guess costs half the record; one without a record is replaced.
-        right = np.where(hit, np.minimum(self.right + 1, _MOST_RIGHT), self.right >> 1)
-        self.entries[self.at] = np.where(hit | (self.right > 0), self.guess, ids) | (right << 16)
+        goal = hit * np.int32((1 << _TRUST_BITS) - 2 * _LEAST_TRUST)
+        goal += _LEAST_TRUST
+        goal -= self.now
+        goal >>= _TRUST_STEP
+        goal += self.now
+        self.trust[self.state] = goal
+        right = _AFTER.take(self.right + hit * np.int32(_MOST_RIGHT + 1))
+        hit |= self.right > 0
+        self.entries[self.at] = np.where(hit, self.guess, ids) | (right << 16)
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
@@ -95,13 +106,15 @@ def _run(blocks: int, length: int, known: np.ndarray, shares: np.ndarray, ids=No
         ids = np.zeros((length, blocks), dtype=np.int32)
         code = (words[at].astype(np.uint64) << _WORD) | words[at + 1]
         at = at + 2
-    one, two = _Order(blocks), _Order(blocks)
-    last = np.zeros(blocks, dtype=np.uint32)
-    both = last
+    model = _Contexts(blocks)
+    contexts = np.zeros(2 * blocks, dtype=np.uint32)
+    two, one = contexts[:blocks], contexts[blocks:]
+    twice = np.zeros((2, blocks), dtype=np.int32)
     trust_bits, share_bits = np.uint64(_TRUST_BITS), np.uint64(_SHARE_BITS)
     for i in range(length):
-        guess_two, trust_two = two.predict(both)
-        guess_one, trust_one = one.predict(last)
+        guess, trust = model.predict(contexts)
+        guess_two, guess_one = guess[:blocks], guess[blocks:]
+        trust_two, trust_one = trust[:blocks], trust[blocks:]
         # The room is dealt out in three parts: the longer context's guess, the shorter one's, any id.
         part = room >> trust_bits
         room_two = part * trust_two.view(np.uint32)
@@ -134,11 +147,11 @@ def _run(blocks: int, length: int, known: np.ndarray, shares: np.ndarray, ids=No
             else:
                 code[full] = (code[full] << _WORD) | words[at[full]]
                 at[full] += 1
-        two.learn(found)
-        one.learn(found)
-        now = (found.astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1)
-        both = (last ^ (last >> np.uint32(15))) * np.uint32(0x85EBCA6B) + now
-        last = now
+        twice[:] = found
+        model.learn(twice.reshape(-1))
+        two[:] = (one ^ (one >> np.uint32(15))) * np.uint32(0x85EBCA6B)
+        one[:] = (found.astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1)
+        two += one
     if not writing:
         return ids
     lanes = np.arange(blocks)

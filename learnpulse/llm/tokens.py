@@ -4,12 +4,13 @@ The byte-pair tokenizers served here never join a character with the white space
 after it, nor a letter with the punctuation after it.  So the ids of a text are
 those of its words, each taken with the white space before it.  Such words are
 cut out of the column's buffer with numpy, and the tokenizer sees each different
-one once a batch.  No memory is kept between batches.
+one once a batch, or less often where it was seen lately.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,20 @@ from learnpulse.llm.wordhash import SPACES
 
 #: Text encoded at a time; bounds the arrays, whatever the size of a batch.
 BATCH_BYTES = 8 << 20
+#: Words whose ids a Python process keeps for later batches, twice over.
+REMEMBERED = 1 << 17
 
 LETTER = np.zeros(256, dtype=bool)
 LETTER[[*range(65, 91), *range(97, 123)]] = True
+UPPER = np.zeros(256, dtype=np.uint8)
+UPPER[65:91] = 1
 PUNCTUATION = np.zeros(256, dtype=bool)
 PUNCTUATION[list(b'.,;:!?")')] = True
 
 #: The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_NAMES = {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACES = " \t\n\v\f\r"
 #: Below this character, a letter has one form and one lower case.
 _FIRST_UNUSUAL = "\u0130"
 
@@ -43,6 +49,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.drops_space = bool(self.model.end_of_word_suffix)
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.lower = self.tokenizer.normalizer is not None and "Lowercase" in str(self.tokenizer.normalizer)
 
     @classmethod
@@ -52,27 +60,37 @@ class WordEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def ids(self, words: list[str]) -> list[list[int]]:
-        """The token ids of each word.
+    def tokens(self, words: list[str]) -> list[bytes]:
+        """The token ids of each word, as 32-bit integers.
 
         A word of ordinary letters goes straight to the vocabulary's model;
         others also need the tokenizer's own clean-up and splitting.
         """
-        found: list[list[int]] = [[]] * len(words)
-        rest = []
-        tokenize = self.model.tokenize
-        for i, word in enumerate(words):
-            letters = word[1:] if word[0] == " " else word
-            if letters.isalpha() and max(letters) < _FIRST_UNUSUAL:
-                piece = letters if self.drops_space else word
-                piece = piece.lower() if self.lower else piece
-                if not letters.isascii() or not self.drops_space:
-                    piece = piece.encode().decode("latin-1").translate(_BYTE_NAMES)
-                found[i] = [token.id for token in tokenize(piece)]
-            else:
-                rest.append(i)
+        if len(self.recent) > REMEMBERED:
+            self.earlier, self.recent = self.recent, {}
+        recent, earlier, tokenize = self.recent, self.earlier, self.model.tokenize
+        found, rest = [], []
+        for word in words:
+            ids = recent.get(word)
+            if ids is None:
+                ids = earlier.get(word)
+                if ids is None:
+                    letters = word.lstrip(_SPACES) if self.drops_space else word.removeprefix(" ")
+                    if letters.isalpha() and (letters.isascii() or max(letters) < _FIRST_UNUSUAL):
+                        piece = letters if self.drops_space else word
+                        piece = piece.lower() if self.lower else piece
+                        if not self.drops_space or not letters.isascii():
+                            piece = piece.encode().decode("latin-1").translate(_BYTE_NAMES)
+                        ids = array("I", [token.id for token in tokenize(piece)]).tobytes()
+                    else:
+                        rest.append(len(found))
+                        found.append(b"")
+                        continue
+                if len(recent) <= REMEMBERED:
+                    recent[word] = ids
+            found.append(ids)
         for i, one in zip(rest, self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False)):
-            found[i] = one.ids
+            found[i] = array("I", one.ids).tobytes()
         return found
 
 
@@ -103,6 +121,9 @@ def column_tokens(encoder: WordEncoder, column: pa.Array) -> tuple[np.ndarray, n
     bounds = bounds - bounds[0]
     if not len(data):
         return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
+    if encoder.lower and b"<|" not in data.tobytes():
+        # Small letters from the start leave fewer different words; names of special tokens are told apart by case.
+        data = data + (UPPER[data] << 5)
     space = SPACES[data]
     starts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
     odd = np.flatnonzero(data[starts - 1] >= 0x80)
@@ -115,9 +136,9 @@ def column_tokens(encoder: WordEncoder, column: pa.Array) -> tuple[np.ndarray, n
     starts = np.flatnonzero(begins)
     ends = np.append(starts, len(data)).astype(np.int32)
     words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(data)]).dictionary_encode()
-    found = encoder.ids(words.dictionary.to_pylist())
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    ids = np.fromiter((i for one in found for i in one), np.uint32, int(sizes.sum()))
+    found = encoder.tokens(words.dictionary.to_pylist())
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    ids = np.frombuffer(b"".join(found), np.uint32)
     at = words.indices.to_numpy()
     before = np.append(0, np.cumsum(sizes[at]))
     return spread(ids, (np.cumsum(sizes) - sizes)[at], sizes[at]), before[np.searchsorted(starts, bounds)]
