@@ -77,10 +77,20 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
+def exact_total(x: Column) -> Column:
+    """Sum of 64-bit integers as a decimal that none of them can overflow; partial sums may be summed again."""
+    return F.sum(x.cast("decimal(28,0)")).cast("decimal(38,0)")
+
+
+def narrowed(x: Column) -> Column:
+    """A decimal total as a 64-bit integer, stopped at that type's limits."""
+    top, bottom = (F.lit(str(v)).cast("decimal(38,0)") for v in (2**63 - 1, -(2**63)))
+    return F.when(x.isNotNull(), F.greatest(F.least(x, top), bottom)).cast("bigint")
+
+
 def total(x: Column) -> Column:
-    """Sum of 64-bit integers that stops at the type's limits instead of failing the job."""
-    limit = F.when(F.sum(x.cast("double")) > 0, F.lit(2**63 - 1)).when(F.sum(x.cast("double")) < 0, F.lit(-(2**63)))
-    return F.coalesce(F.try_sum(x), limit)
+    """Sum of 64-bit integers that stops at the type's limits, whatever the order of the rows."""
+    return narrowed(exact_total(x))
 
 
 def round2(x: Column) -> Column:

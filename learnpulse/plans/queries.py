@@ -17,6 +17,7 @@ from learnpulse.functions import scoring as S
 from learnpulse.operators import arrival as A
 from learnpulse.operators import decode as D
 from learnpulse.operators import focus as FO
+from learnpulse.operators import forecast as FC
 from learnpulse.operators import history as H
 from learnpulse.operators import ingest as I
 from learnpulse.operators import learning as L
@@ -26,7 +27,8 @@ from learnpulse.operators import study as ST
 from learnpulse.plans import batch as B
 from learnpulse.session import configure, work_dir
 from learnpulse.sources import log_table as LT
-from learnpulse.sources.tables import read_table, spread
+from learnpulse.sources.pointer import swap_pointer
+from learnpulse.sources.tables import read_table, spread, table_path
 
 # Unique keys used to spread raw tables that arrive as few partitions.
 SPREAD_KEYS = {
@@ -185,6 +187,19 @@ def student_risk_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.student_risk_summary(FO.student_insights(_focus_events(spark, base_dir), keep_streak=True))
 
 
+def student_risk_forecast(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    """The chance that each student's next windows are low; the fitted model is stored alongside.
+
+    ``as_of`` is a UTC timestamp; by default, four fifths of all windows have ended by then.
+    """
+    out = work_dir(spark, "student_risk_forecast")
+    FO.student_insights(_focus_events(spark, base_dir)).select("user_id", "window_start", "window_end", "accuracy").write.parquet(f"{out}/scored")
+    scored = spark.read.parquet(f"{out}/scored")
+    instant = FC.share_point(scored) if as_of is None else spark.range(1).select(F.unix_micros(F.lit(as_of).cast("timestamp"))).first()[0]
+    FC.fit(scored, instant or 0).write.parquet(f"{out}/model")
+    return FC.forecast(scored, spark.read.schema(FC.MODEL_SCHEMA).parquet(f"{out}/model"))
+
+
 def section_alert_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.section_alert_rates(FO.section_insights(_focus_events(spark, base_dir)))
 
@@ -222,8 +237,10 @@ def insight_log_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def insight_log_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log after its copies are removed, read through the pointer that was swapped."""
     out = work_dir(spark, "insight_log_dedup")
-    return LT.read_log(spark, B.insight_log_dedup_job(spark, _log(spark, base_dir), out))
+    B.insight_log_dedup_job(spark, _log(spark, base_dir), f"{out}/current", f"{out}/insight_log")
+    return LT.read_current(spark, f"{out}/current")
 
 
 def latest_focus_day(log: DataFrame):
@@ -234,15 +251,17 @@ def latest_focus_day(log: DataFrame):
 
 
 def insight_log_day_rebuild(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
-    """Rebuild one day's focus records in a copy of the log made by this run."""
+    """The log after one day's focus records are rebuilt (default: the latest day that has any).
+
+    A new pointer first names the log as it is, so the log's own files stay untouched.
+    """
     out = work_dir(spark, "insight_log_day_rebuild")
     log = _log(spark, base_dir)
     day = day or latest_focus_day(log)
-    log_path = f"{out}/insight_log"
-    LT.write_log(log, log_path)
+    swap_pointer(spark, f"{out}/current", {"parts": [{"path": table_path(base_dir, "insight_log")}]})
     if day is not None:
-        B.insight_log_day_rebuild_job(spark, log_path, _read(spark, base_dir, "focus_messages"), day, out)
-    return LT.read_log(spark, log_path)
+        B.insight_log_day_rebuild_job(spark, f"{out}/current", _read(spark, base_dir, "focus_messages"), day, out)
+    return LT.read_current(spark, f"{out}/current")
 
 
 def split_insights(spark: SparkSession, base_dir: str) -> DataFrame:

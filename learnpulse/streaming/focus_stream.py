@@ -49,8 +49,10 @@ def _delay(seconds: float) -> Column:
     return F.expr(f"INTERVAL {int(round(seconds * 1_000_000))} MICROSECONDS")
 
 
-def continue_student_history(scored: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Trend and streak for newly closed student windows, continuing each student's history.
+def student_history(scored: DataFrame, last: DataFrame) -> DataFrame:
+    """Trend and streak for student windows that follow each student's last one.
+
+    Returns the rows of ``scored`` and ``last``; those of ``last`` have an ``_anchor_streak``.
 
     Each key's last emitted window joins the new rows as an anchor row.  The
     streak is (position - position of the last row that broke the run); an
@@ -70,7 +72,7 @@ def continue_student_history(scored: DataFrame, last: DataFrame) -> tuple[DataFr
     low = F.col("accuracy") < F.lit(S.LOW_ACCURACY)
     is_anchor = F.col("_anchor_streak").isNotNull()
     marker = F.when(is_anchor, F.col("_pos") - F.col("_anchor_streak")).when(~low, F.col("_pos"))
-    enriched = (
+    return (
         rows.withColumn("_pos", F.row_number().over(w))
         .withColumn("trend", S.trend(F.col("accuracy"), F.lag("accuracy").over(w)))
         .withColumn("_break", F.max(marker).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -80,7 +82,12 @@ def continue_student_history(scored: DataFrame, last: DataFrame) -> tuple[DataFr
         )
         .withColumn("is_at_risk", F.col("streak") >= F.lit(S.AT_RISK_STREAK))
     )
-    emitted = enriched.filter(~is_anchor)
+
+
+def continue_student_history(scored: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The newly closed student windows with their history, and each student's last window after them."""
+    enriched = student_history(scored, last)
+    emitted = enriched.filter(F.col("_anchor_streak").isNull())
     new_last = latest_by(
         enriched.select("user_id", "window_start", "accuracy", "streak"),
         ["user_id"],
@@ -106,7 +113,7 @@ def continue_section_history(scored: DataFrame, last: DataFrame) -> tuple[DataFr
     return emitted.select(*FO.SECTION_COLUMNS), new_last
 
 
-def _section_scores(closed: DataFrame) -> DataFrame:
+def section_scores(closed: DataFrame) -> DataFrame:
     return closed.select(
         *FO.SECTION_KEY,
         "window_start",
@@ -269,7 +276,7 @@ class FocusStream:
             store.read_state("last_students", prev, LAST_STUDENTS),
         )
         section_rows, last_sections = continue_section_history(
-            _section_scores(sections.filter(closed).drop("window_closed")),
+            section_scores(sections.filter(closed).drop("window_closed")),
             store.read_state("last_sections", prev, LAST_SECTIONS),
         )
         department_rows = departments.filter(closed).select(

@@ -29,6 +29,7 @@ from learnpulse.streaming.live import (
     LiveLeaderboard,
     LiveSectionState,
 )
+from learnpulse.streaming.live_log import LiveInsightLog
 from learnpulse.streaming.microbatch import run_stream
 
 
@@ -47,12 +48,15 @@ class Feed:
     trigger: dict | None = None
 
 
-def _run(spark, base_dir, table, processor, root, max_files_per_trigger, feed=None):
+def _stream(spark, base_dir, table, max_files_per_trigger, feed=None):
     configure(spark)
     if feed:
-        stream = read_topic_stream(spark, feed.source_format, feed.options, feed.path)
-    else:
-        stream = read_table_stream(spark, base_dir, table, max_files_per_trigger)
+        return read_topic_stream(spark, feed.source_format, feed.options, feed.path)
+    return read_table_stream(spark, base_dir, table, max_files_per_trigger)
+
+
+def _run(spark, base_dir, table, processor, root, max_files_per_trigger, feed=None):
+    stream = _stream(spark, base_dir, table, max_files_per_trigger, feed)
     run_stream(stream, processor.process, f"{root}/_checkpoint", trigger=feed.trigger if feed else None)
 
 
@@ -166,3 +170,26 @@ def current_state_upsert(
     job = CurrentStateUpsert(spark, root)
     _run(spark, base_dir, "insight_log", job, root, max_files_per_trigger)
     return job.current()
+
+
+def insight_log_live(
+    spark: SparkSession,
+    base_dir: str,
+    size: str = FO.DEFAULT_WINDOW,
+    max_files_per_trigger: int | None = None,
+    root: str | None = None,
+    focus_feed: Feed | None = None,
+    activity_feed: Feed | None = None,
+) -> DataFrame:
+    """One insight log kept from both raw topics, complete however late messages come.
+
+    The focus feed's trigger runs the stream.  The result also holds the windows that
+    a finished replay leaves open.
+    """
+    root = root or work_dir(spark, "insight_log_live")
+    job = LiveInsightLog(spark, root, size)
+    focus = _stream(spark, base_dir, "focus_messages", max_files_per_trigger, focus_feed)
+    activity = _stream(spark, base_dir, "activity_messages", max_files_per_trigger, activity_feed)
+    run_stream(job.topics(focus, activity), job.process, f"{root}/_checkpoint", trigger=focus_feed.trigger if focus_feed else None)
+    job.close()
+    return job.log(closed=True)
