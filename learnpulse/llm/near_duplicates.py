@@ -233,17 +233,18 @@ def possible_pairs(split: DataFrame, sets: DataFrame, factors: np.ndarray, works
         for batch in small_batches(batches, "set", 1 << 20):
             both, weight = _weights(batch.column("set"), factors)
             row = (both >> np.uint64(32)).astype(np.int64)
-            total = np.bincount(row, weight, len(batch))[row]
-            docs = batch.column("doc_id").take(pa.array(row))
-            shingle = (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            yield pa.record_batch([docs, shingle, weight, total], names=["doc", "shingle", "weight", "total"])
+            # Widespread shingles first: ``left`` is what a text still has from a shingle on, itself included.
+            order = np.lexsort((both, factors[_slot(both << np.uint64(32))], row))
+            row, both, weight = row[order], both[order], weight[order]
+            total = np.bincount(row, weight, len(batch))
+            left = np.cumsum(weight) - (np.cumsum(total) - total)[row]
+            early = np.flatnonzero(left >= _LEAST * SIMILARITY * total[row])
+            row = row[early]
+            shingle = (both[early] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), shingle, left[early], total[row]], names=["doc", "shingle", "left", "total"])
 
     wanted = sets.join(split.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
-    found = workspace.save(wanted.mapInArrow(weigh, "doc long, shingle long, weight double, total double"), "shingles")
-    spread = workspace.save(found.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle-texts")
-    from_here = Window.partitionBy("doc").orderBy(F.desc("texts"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
-    early = found.join(spread, "shingle").withColumn("left", F.sum("weight").over(from_here))
-    early = early.where(F.col("left") >= _LEAST * SIMILARITY * F.col("total")).join(split, "doc")
+    early = wanted.mapInArrow(weigh, "doc long, shingle long, left double, total double").join(split, "doc")
     early = workspace.save(early.select("doc", "component", "apart", "shingle", "left", "total"), "early-shingles")
 
     # Texts meet by shingle and by class of total weight, which tells how early the shingle must be.
@@ -276,15 +277,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = workspace.save(sketches.groupBy(*key).agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")), "texts")
     members = texts.select("doc", F.posexplode("bands").alias("band", "bucket"))
     sizes = workspace.save(members.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
-    members = workspace.save(members.join(sizes, ["band", "bucket"]), "members")
+    found = workspace.save(members.join(sizes, ["band", "bucket"]), "members")
 
     # The best connected member of a bucket is compared with all others.
-    reach = members.groupBy("doc").agg(F.sum("n").alias("reach"))
-    members = workspace.save(members.drop("n").join(reach, "doc"), "reach")
+    reach = found.groupBy("doc").agg(F.sum("n").alias("reach"))
+    members = workspace.save(found.drop("n").join(reach, "doc"), "reach")
+    workspace.drop(sizes, found)
     hub = F.max(F.struct("reach", (-F.col("doc")).alias("doc"))).alias("hub")
     hubs = workspace.save(members.groupBy("band", "bucket").agg(hub).select("band", "bucket", (-F.col("hub.doc")).alias("hub")), "hubs")
     tried = members.join(hubs, ["band", "bucket"]).where("doc <> hub")
     tried = workspace.save(tried.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct(), "pairs")
+    workspace.drop(hubs)
     wanted = tried.select("a").union(tried.select("b")).distinct().withColumnRenamed("a", "doc_id")
     candidates = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     candidates = workspace.save(shingle_sets(candidates), "candidates")
@@ -296,19 +299,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "band", "bucket", "doc", F.coalesce("component", "doc").alias("component")
     )
     place = workspace.save(place, "placed")
+    workspace.drop(members)
     parts = place.groupBy("band", "bucket", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("band", "bucket").agg(
         F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")
     )
     split = place.join(main.where("parts > 1"), ["band", "bucket"])
     split = split.groupBy("doc", "component").agg(F.max(F.expr("component <> main")).alias("apart"))
-    rest = possible_pairs(workspace.save(split, "split-buckets"), candidates, factors, workspace)
+    split = workspace.save(split, "split-buckets")
+    workspace.drop(place)
+    rest = possible_pairs(split, candidates, factors, workspace)
     rest = rest.join(tried, ["a", "b"], "left_anti")
     more = workspace.save(verify(workspace.save(rest, "other-pairs"), candidates, factors), "other-links")
+    workspace.drop(candidates)
     if more.take(1):
         groups = workspace.save(connected_components(links.union(more), workspace), "final-groups")
 
     named = texts.join(groups, texts.doc == groups.node, "left").select(*key, F.coalesce("component", "doc").alias("group_id"))
     found = sketches.select("doc_id", *key).join(workspace.save(named, "named"), key).select("doc_id", "group_id").distinct()
     found = workspace.save(found, "found")
+    workspace.drop(sketches, texts)
     return docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))

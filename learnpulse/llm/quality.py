@@ -6,9 +6,11 @@ characters and its use of each language's common words, with what is usual in
 each language, by Jensen-Shannon distance.  Tables, shouting, symbol noise and
 word lists differ from every language; ordinary text is close to one.
 
-The references come from all documents.  A first pass finds the common words,
-a second counts every document's histograms, and the verdict is taken from
-those counts, so the texts are read twice and never shuffled.
+The references come from all documents, one for each language that has enough
+text to tell what is usual.  A first pass finds words that may be common, a
+second counts them and every document's histograms, and the exact counts then say
+which words are common.  So the texts are read twice and never shuffled, and the
+result does not depend on how they are dealt out.
 """
 
 from __future__ import annotations
@@ -29,11 +31,14 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-#: Common words kept for each language, and languages with a reference of their own.
+#: Common words kept for each language, and candidates counted exactly to find them.
 COMMON_WORDS = 64
-MAX_LANGUAGES = 64
-#: A word is a candidate where it makes up this share of a block of one language's words.
-CANDIDATE_SHARE = 0.002
+CANDIDATES = 256
+#: A language has a reference if its ordinary documents have this many words.  Documents
+#: of others are not judged by their distance: nothing says what is usual there.
+REFERENCE_WORDS = 2000
+#: A word is common where it makes up this share of a language's words.
+COMMON_SHARE = 0.002
 #: Words counted before a block's candidates are handed on; bounds the counter's memory.
 BLOCK_WORDS = 2_000_000
 
@@ -105,11 +110,12 @@ def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     seen = 0
 
     def common() -> pd.DataFrame:
+        """The block's frequent words; the empty word stands for all of them."""
         rows = [
             (lang, word.decode("utf-8", "replace"), n)
             for lang, words in counts.items()
-            for least in [CANDIDATE_SHARE * words.total()]
-            for word, n in words.items()
+            for least in [COMMON_SHARE * words.total()]
+            for word, n in [*words.items(), (b"", words.total())]
             if n >= least
         ]
         return pd.DataFrame(rows, columns=["lang", "word", "n"])
@@ -127,19 +133,21 @@ def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield common()
 
 
-def common_words(docs: DataFrame) -> list[str]:
-    """The most used words of each language, at most COMMON_WORDS x MAX_LANGUAGES of them.
+def candidate_words(docs: DataFrame) -> list[str]:
+    """Words that may be common in a language, at most CANDIDATES for each.
 
-    A word that makes up CANDIDATE_SHARE of a language does so in at least one
-    block of its words, so no such word is missed.
+    A word that makes up COMMON_SHARE of a language does so in at least one
+    block of its words, so none is missed.  Languages without enough words for a
+    reference need none.
     """
     texts = docs.where("lang is not null and text is not null").select("lang", "text")
     counts = texts.mapInPandas(_candidates, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    found = counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS)
-    found = found.groupBy("lang").agg(F.sum("n").alias("size"), F.collect_list("word").alias("words"))
-    rows = found.orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES).collect()
-    return sorted({word for row in rows for word in row["words"]})
+    whole = F.col("word") == ""
+    sizes = F.sum(F.when(whole, F.col("n"))).over(Window.partitionBy("lang"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(whole, F.desc("n"), "word"))
+    found = counts.withColumn("size", sizes).withColumn("place", place)
+    found = found.where((F.col("place") <= CANDIDATES) & ~whole & (F.col("size") >= REFERENCE_WORDS))
+    return sorted(row["word"] for row in found.select("word").distinct().collect())
 
 
 def measure(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -176,22 +184,30 @@ def base_failed() -> F.Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def references(measured: DataFrame, n_words: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each language, the shares of character kinds and of common words over all its documents."""
+def references(measured: DataFrame) -> tuple[list[str], list[int], np.ndarray, np.ndarray]:
+    """(languages, common words, shares of character kinds, shares of common words).
+
+    The shares of each language are those of all its documents that pass the base
+    rules.  The last share of words is that of all others.
+    """
     usable = measured.where(F.col("lang").isNotNull() & ~base_failed())
     kinds = [F.sum(F.col("characters")[i]).alias(f"c{i}") for i in range(len(CHARACTER_CLASSES))]
-    totals = usable.groupBy("lang").agg(F.sum("n_words").alias("size"), *kinds)
-    totals = totals.orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES).collect()
-    used = usable.select("lang", F.explode(F.arrays_zip("used", "uses")).alias("u"))
-    used = used.groupBy("lang", "u.used").agg(F.sum("u.uses").alias("n"))
-    kept = {row["lang"]: i for i, row in enumerate(totals)}
-    words = np.zeros((len(totals), n_words + 1))
-    for row in used.where(F.col("lang").isin(list(kept))).collect():
-        words[kept[row["lang"]], row["used"]] = row["n"]
-    sizes = np.array([row["size"] for row in totals], dtype=float)
-    words[:, -1] = sizes - words.sum(axis=1)
-    kinds_of = np.array([[row[f"c{i}"] for i in range(len(CHARACTER_CLASSES))] for row in totals], dtype=float)
-    return [(k / max(k.sum(), 1), w / max(w.sum(), 1)) for k, w in zip(kinds_of, words)]
+    totals = usable.groupBy("lang").agg(F.sum("n_words").alias("size"), *kinds).where(F.col("size") >= REFERENCE_WORDS).orderBy("lang").collect()
+    sizes = {row["lang"]: row["size"] for row in totals}
+    used = usable.select("lang", F.explode(F.arrays_zip("used", "uses")).alias("u")).groupBy("lang", "u.used").agg(F.sum("u.uses").alias("n"))
+    counts: dict[str, dict[int, int]] = {lang: {} for lang in sizes}
+    for row in used.where(F.col("lang").isin(list(sizes))).collect():
+        counts[row["lang"]][row["used"]] = row["n"]
+    common = set()
+    for lang, found in counts.items():
+        often = [word for word, n in found.items() if n >= COMMON_SHARE * sizes[lang]]
+        common.update(sorted(often, key=lambda word: (-found[word], word))[:COMMON_WORDS])
+    words = sorted(common)
+    shares = np.array([[counts[lang].get(word, 0) for word in words] + [0] for lang in sizes], dtype=float).reshape(len(sizes), len(words) + 1)
+    shares[:, -1] = np.array(list(sizes.values())) - shares.sum(axis=1)
+    kinds_of = np.array([[row[f"c{i}"] for i in range(len(CHARACTER_CLASSES))] for row in totals], dtype=float).reshape(len(sizes), len(CHARACTER_CLASSES))
+    even = lambda table: table / np.maximum(table.sum(axis=1, keepdims=True), 1)
+    return list(sizes), words, even(kinds_of), even(shares)
 
 
 def distance(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -203,29 +219,35 @@ def distance(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((a + b) / 2, 0, 1))
 
 
-def judge(measured: DataFrame, usual: list[tuple[np.ndarray, np.ndarray]], n_words: int) -> DataFrame:
+def judge(measured: DataFrame, usual: tuple[list[str], list[int], np.ndarray, np.ndarray]) -> DataFrame:
     """Add base_failed, the distances from the nearest language and the verdict."""
+    languages, vocabulary, usual_kinds, usual_words = usual
+    column = np.full(max(vocabulary, default=0) + 2, len(vocabulary))
+    column[vocabulary] = np.arange(len(vocabulary))
 
-    def nearest(histograms: np.ndarray, which: int) -> np.ndarray:
+    def nearest(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
         shares = histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1)
-        return np.min([distance(shares, reference[which]) for reference in usual] or [np.zeros(len(shares))], axis=0)
+        return np.min([distance(shares, reference) for reference in references], axis=0)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
             for start in range(0, len(whole), 1000):
                 batch = whole.iloc[start : start + 1000].copy()
-                kinds = np.array(batch["characters"].tolist(), dtype=float).reshape(len(batch), -1)
-                words = np.zeros((len(batch), n_words + 1))
-                for i, (used, uses) in enumerate(zip(batch["used"], batch["uses"])):
-                    words[i, np.asarray(used, dtype=int)] = uses
-                words[:, -1] = batch["n_words"] - words.sum(axis=1)
-                batch["character_distance"] = np.where(kinds.sum(axis=1) >= GUARD_CHARS, nearest(kinds, 0), 0)
-                batch["word_distance"] = np.where(batch["n_words"] >= GUARD_WORDS, nearest(words, 1), 0)
-                yield batch.drop(columns=["characters", "used", "uses"])
+                batch["character_distance"] = batch["word_distance"] = 0.0
+                judged = (batch["lang"].isna() | batch["lang"].isin(languages)).to_numpy()
+                if languages and judged.any():
+                    kinds = np.array(batch["characters"].tolist(), dtype=float).reshape(len(batch), -1)
+                    words = np.zeros((len(batch), len(vocabulary) + 1))
+                    for i, (used, uses) in enumerate(zip(batch["used"], batch["uses"])):
+                        words[i, column[np.minimum(np.asarray(used, dtype=int), len(column) - 1)]] = uses
+                    words[:, -1] = batch["n_words"] - words[:, :-1].sum(axis=1)
+                    batch["character_distance"] = np.where(judged & (kinds.sum(axis=1) >= GUARD_CHARS), nearest(kinds, usual_kinds), 0)
+                    batch["word_distance"] = np.where(judged & (batch["n_words"] >= GUARD_WORDS), nearest(words, usual_words), 0)
+                yield batch.drop(columns=["lang", "characters", "used", "uses"])
 
     fields = f"doc_id long, n_words long, {_COUNTS}, base_failed boolean, character_distance double, word_distance double"
-    inputs = measured.drop("lang").withColumn("base_failed", base_failed())
-    inputs = inputs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "characters", "used", "uses")
+    inputs = measured.withColumn("base_failed", base_failed())
+    inputs = inputs.select("doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "characters", "used", "uses")
     ordinary = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE)
     return inputs.mapInPandas(rows, fields).withColumn("kept", ~F.col("base_failed") & ordinary)
 
@@ -238,6 +260,5 @@ def score_quality(docs: DataFrame) -> DataFrame:
     results; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    vocabulary = common_words(docs)
-    measured = Workspace(spark, "quality").save(measure(docs, vocabulary), "measured")
-    return judge(measured, references(measured, len(vocabulary)), len(vocabulary))
+    measured = Workspace(spark, "quality").save(measure(docs, candidate_words(docs)), "measured")
+    return judge(measured, references(measured))

@@ -179,6 +179,32 @@ def test_quality_counts_and_verdict(spark):
     assert rows[63][:5] == (100, 100, 0, 0, 100)
 
 
+def plain_quality(text):
+    """(n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) of a text, by their definitions."""
+    found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    runs = Counter(tuple(found[i : i + 5]) for i in range(len(found) - 4))
+    covered = {i + j for i in range(len(found) - 4) if runs[tuple(found[i : i + 5])] > 1 for j in range(5)}
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered)
+
+
+def test_quality_is_the_same_however_rows_are_dealt_out(spark, odd_texts):
+    """Seventy made-up languages, all with a reference of their own, and one with too little text for one."""
+    rng = random.Random(9)
+    kinds = [[f"{chr(97 + i % 26)}{chr(97 + i // 26)}{j}" for j in range(8)] for i in range(70)]
+    rows = [(i, " ".join(rng.choice(kinds[i % 70]) if rng.random() < 0.6 else f"w{rng.randrange(10**6)}" for _ in range(100)), f"l{i % 70}") for i in range(70 * 30)]
+    rows += [(10_000 + i, text, "rare") for i, text in enumerate(odd_texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "character_distance", "word_distance", "kept"]
+    one, many = (by_id(quality.score_quality(docs.repartition(n)), *columns) for n in (1, 64))
+    assert one == many
+    for doc_id, text, lang in rows:
+        counts = plain_quality(text)
+        failed = counts[0] < 10 or 100 * counts[4] > 20 * counts[0]
+        assert one[doc_id][:6] == (*counts, failed)
+        assert one[doc_id][-1] == (not failed)
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(6)
     make = lambda parts: " ".join("".join(rng.choice(parts) for _ in range(3)) for _ in range(60))
