@@ -233,19 +233,20 @@ def possible_pairs(split: DataFrame, sets: DataFrame, factors: np.ndarray, works
         for batch in small_batches(batches, "set", 1 << 20):
             both, weight = _weights(batch.column("set"), factors)
             row = (both >> np.uint64(32)).astype(np.int64)
-            # Widespread shingles first: ``left`` is what a text still has from a shingle on, itself included.
-            order = np.lexsort((both, factors[_slot(both << np.uint64(32))], row))
-            row, both, weight = row[order], both[order], weight[order]
-            total = np.bincount(row, weight, len(batch))
-            left = np.cumsum(weight) - (np.cumsum(total) - total)[row]
-            early = np.flatnonzero(left >= _LEAST * SIMILARITY * total[row])
-            row = row[early]
-            shingle = (both[early] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), shingle, left[early], total[row]], names=["doc", "shingle", "left", "total"])
+            total = np.bincount(row, weight, len(batch))[row]
+            docs = batch.column("doc_id").take(pa.array(row))
+            shingle = (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            yield pa.record_batch([docs, shingle, weight, total], names=["doc", "shingle", "weight", "total"])
 
     wanted = sets.join(split.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
-    early = wanted.mapInArrow(weigh, "doc long, shingle long, left double, total double").join(split, "doc")
+    found = workspace.save(wanted.mapInArrow(weigh, "doc long, shingle long, weight double, total double"), "shingles")
+    # A shingle of one text links nothing.  All such come after the shared ones, so these alone are ordered.
+    shared = workspace.save(found.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-shingles")
+    from_here = Window.partitionBy("doc").orderBy(F.desc("texts"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    early = found.join(shared, "shingle").withColumn("left", F.sum("weight").over(from_here))
+    early = early.where(F.col("left") >= _LEAST * SIMILARITY * F.col("total")).join(split, "doc")
     early = workspace.save(early.select("doc", "component", "apart", "shingle", "left", "total"), "early-shingles")
+    workspace.drop(found, shared)
 
     # Texts meet by shingle and by class of total weight, which tells how early the shingle must be.
     share, step = _LEAST * SIMILARITY / (1 + SIMILARITY), np.log(WEIGHT_CLASS)

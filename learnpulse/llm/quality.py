@@ -40,7 +40,7 @@ REFERENCE_WORDS = 2000
 #: A word is common where it makes up this share of a language's words.
 COMMON_SHARE = 0.002
 #: Words counted before a block's candidates are handed on; bounds the counter's memory.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 500_000
 
 #: The shortest documents whose histograms say something, and the greatest ordinary distances (0 to 1).
 GUARD_CHARS = 60

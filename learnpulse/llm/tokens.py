@@ -18,9 +18,9 @@ import pyarrow as pa
 from learnpulse.llm.wordhash import SPACES
 
 #: Text encoded at a time; bounds the arrays, whatever the size of a batch.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 #: Words whose ids a Python process keeps for later batches, twice over.
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 16
 
 LETTER = np.zeros(256, dtype=bool)
 LETTER[[*range(65, 91), *range(97, 123)]] = True
