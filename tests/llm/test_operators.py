@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -245,6 +246,36 @@ def test_page_text():
     assert html_text.main_text("<body><div><p>Cut off in the mid") == "Cut off in the mid"
 
 
+ARTICLE = "".join(f"<p>Sentence {i} of the article, with commas, and enough words to matter.</p>" for i in range(6))
+ARTICLE_TEXT = " ".join(f"Sentence {i} of the article, with commas, and enough words to matter." for i in range(6))
+
+
+@pytest.mark.parametrize("around", [
+    '<div class="elementor-widget-container">{}</div>', '<div class="left-side">{}</div>', '<form action="/page">{}<input></form>', '<div role="dialog"><div>{}</div></div>',
+])
+def test_page_text_where_a_side_name_holds_the_page(around):
+    assert html_text.main_text(f"<body><nav>Menu</nav>{around.format(ARTICLE)}<div class=footer>End</div></body>") == ARTICLE_TEXT
+
+
+@pytest.mark.parametrize("side", ["post-comments", "comment-body", "content-sidebar", "article-ad", "entry-share", "newsletter"])
+def test_page_text_leaves_out_side_matter_beside_article_words(side):
+    matter = f'<div class="{side}"><p>Not of the article, sadly, however long it gets, and it does get long.</p></div>'
+    for page in ("<article>{}</article>", "<main>{}</main>", "<div><div>{}</div></div>"):
+        assert html_text.main_text(f"<body>{page.format(ARTICLE + matter)}</body>") == ARTICLE_TEXT
+    assert html_text.main_text(f"<body><article>{ARTICLE}</article><article><a href=/2>Next, a teaser</a></article></body>") == ARTICLE_TEXT
+
+
+def test_page_text_with_more_comments_than_article():
+    comments = "<p>I think, as a reader, that this is quite wrong, or right.</p>" * 40
+    assert html_text.main_text(f'<body><div><h1>Head</h1>{ARTICLE}</div><section id="comments">{comments}</section></body>') == f"Head {ARTICLE_TEXT}"
+
+
+def test_page_text_of_deep_pages_takes_linear_time():
+    start = time.process_time()
+    assert html_text.main_text("<div>" * 50_000 + "<p>Deep, deep down.") == "Deep, deep down."
+    assert time.process_time() - start < 3
+
+
 def test_page_text_keeps_short_sections():
     long = "".join(f"<p>{'Many words, and more of them. ' * 14}{i}</p>" for i in range(5))
     rest = "<section><h4>Short</h4><p>One sentence.</p></section><ul><li>First</li><li>See <a href=/x>x</a> for the rest</li></ul><table><tr><td>7</td></tr></table>"
