@@ -121,7 +121,10 @@ def mix_sources(
     in words, and mix_copies how often the mix takes the document (0 or more).
     A null text has no words and takes no space.  Rows that repeat a doc_id are
     taken or left together, so a source that has such rows may pass its target.
+    Columns of ``docs`` with the names of the four added ones are replaced, and an
+    empty table gives an empty result.
     """
+    docs = docs.drop("mix_size", "mix_source_size", "mix_target", "mix_copies")
     workspace = Workspace(docs.sparkSession, "mixing")
     sizes = workspace.save(docs.select("doc_id", "source", size_in_words(F.col("text")).alias("size")), "sizes")
     targets = source_targets(sizes, workspace, weights, share, most_copies)
