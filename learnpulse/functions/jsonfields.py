@@ -29,8 +29,6 @@ NULL = "VOID"
 BOOLEAN = "BOOLEAN"
 INTEGER = "BIGINT"
 
-_END_MARKER = "end-of-message"
-
 _PLAIN_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 _EXPONENT_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)[eE][+-]?\d+\s*$"
 
@@ -42,11 +40,13 @@ def parse_json(text: Column) -> Column:
     follows, so ``{"a":1}}`` would parse.  The text is therefore read as the
     first element of an array that ends with a marker: the array must hold the
     value and the marker and nothing else, which text with trailing tokens,
-    several values or a closing bracket of its own cannot give.
+    several values or a closing bracket of its own cannot give.  The marker is a
+    hash of the text, so no text can hold it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    marked = F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER)
+    marked = F.try_variant_get(wrapped, "$[1]", "string") == marker
     return F.when(marked & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), first)
 
 

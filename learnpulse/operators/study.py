@@ -64,8 +64,9 @@ def learning_sessions(events: DataFrame, gap_seconds: float = SESSION_GAP_SECOND
 def silent_accounts(accounts: DataFrame, events: DataFrame, as_of=None, quiet_days: float = QUIET_DAYS) -> DataFrame:
     """Accounts without an event in the quiet period before ``as_of`` (default: the last event's time)."""
     if as_of is None:
-        as_of = events.agg(F.max("event_time")).first()[0]
-    as_of = F.lit(as_of).cast("timestamp")
+        as_of = F.timestamp_micros(F.lit(events.agg(F.unix_micros(F.max("event_time"))).first()[0]).cast("bigint"))
+    else:
+        as_of = F.lit(as_of).cast("timestamp")
     last = events.where(F.col("event_time") <= as_of).groupBy("user_id").agg(F.max("event_time").alias("last_event_at"))
     found = accounts.join(last, accounts.account_id == last.user_id, "left")
     quiet = F.unix_micros("last_event_at") < F.unix_micros(as_of) - round(quiet_days * 86_400_000_000)

@@ -13,6 +13,8 @@ from learnpulse.functions import jsonfields as J
 from learnpulse.functions.ordering import rank_within_groups
 from learnpulse.operators import decode as D
 from learnpulse.operators import focus as FO
+from learnpulse.operators import ingest as I
+from learnpulse.operators import study as ST
 from learnpulse.streaming import jobs as SJ
 from tests.compare import spark_rows
 from tests.test_streams import split_table
@@ -20,7 +22,7 @@ from tests.test_streams import split_table
 
 @pytest.mark.parametrize(
     "text, valid",
-    [('{"a":1}', True), ('{"a":1}]', False), ('{"a":1}] junk', False), ('{"a":1},{"b":2}', False), ("", False), (" ", False), ("[1]", True), ("{", False)],
+    [('{"a":1}', True), ('{"a":1}]', False), ('{"a":1}] junk', False), ('{"a":1},{"b":2}', False), ("", False), (" ", False), ("[1]", True), ("{", False), ('{"a":1},"end-of-message"]', False)],
 )
 def test_only_one_whole_json_value_parses(spark, text, valid):
     df = spark.createDataFrame([(text,)], "value string")
@@ -80,3 +82,27 @@ def test_repeated_runs_equal_one_run(spark, data_root, table, job):
         shutil.copy2(os.path.join(full, f"{table}.parquet", name), growing)
         got = job(spark, os.path.dirname(growing), max_files_per_trigger=1, root=os.path.join(tmp, "job"))
     assert spark_rows(got) == whole
+
+
+def test_insight_message_times_and_numbers(spark):
+    """Made-up insight messages: partial times are no times, and text counts like the number it spells."""
+    bodies = ['{"created_at":"10:11","window_start":"2024","focus_score":61.7}', '{"created_at":"2026-03-02T10:11:00Z","focus_score":"61.7"}', '{"focus_score":"many"}']
+    rows = [(i, 0, i, "2026-03-02 08:00:01", body) for i, body in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "seq long, kafka_partition int, kafka_offset long, event_time string, value string")
+    found = I.parse_insight_messages(df.withColumn("event_time", F.to_timestamp("event_time"))).orderBy("seq")
+    got = found.select(F.date_format("created_at", "HH:mm:ss"), "window_start", "focus_score", "reason").collect()
+    assert [tuple(row) for row in got] == [("08:00:01", None, 61, None), ("10:11:00", None, 61, None), ("08:00:01", None, None, "bad_field")]
+
+
+def test_silent_accounts_after_the_year_9999(spark):
+    accounts = spark.createDataFrame([("a", "A", 1)], "account_id string, username string, points int")
+    events = spark.createDataFrame([("a", 253402300800)], "user_id string, at long").select("user_id", F.timestamp_seconds("at").alias("event_time"))
+    assert ST.silent_accounts(accounts, events).count() == 0
+    assert ST.silent_accounts(accounts, events.limit(0)).count() == 1
+
+
+def test_totals_near_the_limit_do_not_depend_on_order(spark):
+    values = [2**63 - 1, 10, -(2**62), -(2**62)]
+    for order in (values, values[::-1]):
+        rows = spark.createDataFrame([(v,) for v in order], "v long").coalesce(1)
+        assert rows.agg(FO.S.total(F.col("v"))).first()[0] == 9
