@@ -133,7 +133,8 @@ class LiveInsightLog:
         return found
 
     def _write(self, folder: str, name: str, rows: DataFrame, time: str = "window_end") -> DataFrame:
-        rows.withColumn("day", F.to_date(time)).write.partitionBy("day").parquet(f"{folder}/{name}")
+        # Few files for quiet days, several for a busy one.
+        rows.withColumn("day", F.to_date(time)).hint("rebalance", "day").write.partitionBy("day").parquet(f"{folder}/{name}")
         return self.spark.read.schema(f"{TABLES[name]}, day date").parquet(f"{folder}/{name}").drop("day")
 
     def _last_before(self, state: dict, since: int, folder: str) -> tuple[dict[str, DataFrame], dict]:
