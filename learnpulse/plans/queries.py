@@ -22,6 +22,7 @@ from learnpulse.operators import history as H
 from learnpulse.operators import ingest as I
 from learnpulse.operators import learning as L
 from learnpulse.operators import messages as M
+from learnpulse.operators import peaks as P
 from learnpulse.operators import reports as R
 from learnpulse.operators import study as ST
 from learnpulse.plans import batch as B
@@ -437,3 +438,10 @@ def study_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 def mentor_action_list(spark: SparkSession, base_dir: str) -> DataFrame:
     events = _staged(spark, _focus_events(spark, base_dir), "mentor_action_list")
     return ST.mentor_action_list(events, FO.student_insights(events, keep_streak=True), FO.section_insights(events))
+
+
+def at_risk_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When most students were at risk at once, per section and overall."""
+    events = _staged(spark, _focus_events(spark, base_dir), "at_risk_peaks")
+    students = FO.student_insights(events).select("user_id", "window_start", "window_end", "is_at_risk")
+    return P.at_risk_peaks(events, _staged(spark, students, "at_risk_peaks"))
