@@ -266,6 +266,13 @@ def decode_activity_events(activity_messages: DataFrame) -> DataFrame:
     return events_of(stage_activity_messages(activity_messages), ACTIVITY_EVENT_COLUMNS)
 
 
+def with_decoded_user(activity_messages: DataFrame, name: str) -> DataFrame:
+    """The messages as they are, copies included, and in column ``name`` the user id each decodes to."""
+    user = J.field(F.col("_doc"), "user_id")
+    decoded = F.when(F.col("reason").isNull(), J.as_text(user, None, J.json_type(user)))
+    return _classify_activity(activity_messages).select(*activity_messages.columns, decoded.alias(name))
+
+
 def quarantine_activity_messages(activity_messages: DataFrame) -> DataFrame:
     """Distinct activity messages that cannot be decoded or lack ``user_id``, with the reason.
 

@@ -346,11 +346,15 @@ def live_section_roster(log: DataFrame, section_id: str) -> DataFrame:
     return rank_globally(students, roster_order()).select(*ROSTER_COLUMNS)
 
 
+def section_of_student(user_id: str):
+    """The section that a student's id names: all before its last '_', with '-' for every '_'."""
+    return F.translate(F.regexp_extract(user_id, r"(?s)^(.*)_[^_]*$", 1), "_", "-")
+
+
 def all_section_rosters(log: DataFrame) -> DataFrame:
     """Every section's roster at once; a student's section is its id minus the last '_' token."""
     students = latest_student_state(log).filter(F.col("user_id").contains("_"))
-    key = F.regexp_extract(F.col("user_id"), r"^(.*)_[^_]*$", 1)
-    keyed = students.withColumn("section_id", F.translate(key, "_", "-"))
+    keyed = students.withColumn("section_id", section_of_student("user_id"))
     ranked = rank_within_groups(keyed, ["section_id"], roster_order())
     return ranked.select("section_id", *ROSTER_COLUMNS)
 

@@ -95,14 +95,19 @@ def study_plan(events: DataFrame) -> DataFrame:
     )
 
 
+def scored_windows(log: DataFrame) -> DataFrame:
+    """Every scored window of a student once, at the time it was first stored."""
+    students = log.where((F.col("type") == S.STUDENT) & F.col("user_id").isNotNull())
+    content = [c for c in log.columns if c not in ("insight_id", "created_at")]
+    return students.groupBy(*content).agg(F.min("created_at").alias("created_at"))
+
+
 def student_focus_daily(log: DataFrame) -> DataFrame:
     """Per student and UTC day: scored windows, mean focus score, windows of each status and at-risk ones.
 
     A window stored more than once counts on the day it was first stored.
     """
-    students = log.where((F.col("type") == S.STUDENT) & F.col("user_id").isNotNull())
-    content = [c for c in log.columns if c not in ("insight_id", "created_at")]
-    windows = students.groupBy(*content).agg(F.min("created_at").alias("created_at"))
+    windows = scored_windows(log)
     status = lambda name: F.count_if(F.col("status") == name)
     return windows.groupBy("user_id", F.to_date("created_at").alias("day")).agg(
         F.count("*").alias("windows"),

@@ -23,6 +23,7 @@ from learnpulse.operators import ingest as I
 from learnpulse.operators import learning as L
 from learnpulse.operators import messages as M
 from learnpulse.operators import peaks as P
+from learnpulse.operators import pulse as PU
 from learnpulse.operators import reports as R
 from learnpulse.operators import study as ST
 from learnpulse.plans import batch as B
@@ -445,3 +446,37 @@ def at_risk_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
     events = _staged(spark, _focus_events(spark, base_dir), "at_risk_peaks")
     students = FO.student_insights(events).select("user_id", "window_start", "window_end", "is_at_risk")
     return P.at_risk_peaks(events, _staged(spark, students, "at_risk_peaks"))
+
+
+def section_weekly_pulse(spark: SparkSession, base_dir: str, days: int = PU.PULSE_DAYS) -> DataFrame:
+    """Students reached and the spread of focus scores per section, over the days up to each; daily summaries are stored."""
+    path = f"{work_dir(spark, 'section_weekly_pulse')}/summaries"
+    summaries = PU.daily_summaries(_log(spark, base_dir))
+    summaries.write.parquet(path)
+    return PU.section_pulse(spark.read.schema(summaries.schema).parquet(path), days)
+
+
+def quiz_skill_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How able each account is and how easy each topic, from the fitted model, which is stored."""
+    path = B.quiz_skill_job(spark, _activity_events(spark, base_dir), work_dir(spark, "quiz_skill_model"))
+    return spark.read.parquet(path).select("kind", "id", "quizzes", "correct", "chance")
+
+
+# ------------------------------------------------------------------ care of the stored data
+
+
+def insight_log_audit(spark: SparkSession, base_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    """Where the stored history (default: the folder's insight log) differs from what both raw topics give."""
+    out = work_dir(spark, "insight_log_audit")
+    expected = B.insight_log_backfill_job(
+        spark, _read(spark, base_dir, "focus_messages"), _read(spark, base_dir, "activity_messages"), out
+    )
+    stored = _log(spark, base_dir) if stored is None else stored
+    return B.insight_log_audit_job(spark, LT.read_log(spark, expected), stored, out)
+
+
+def deleted_account_erasure(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tables without any row that mentions a deleted account, and a receipt for each such account."""
+    names = ("accounts", "activity_submissions", "activity_messages", "insight_log")
+    out = out_dir or work_dir(spark, "deleted_account_erasure")
+    return B.account_erasure_job(spark, *[_read(spark, base_dir, name) for name in names], out)
