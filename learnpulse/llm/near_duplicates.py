@@ -215,8 +215,11 @@ def verify(pairs: DataFrame, sets: DataFrame, factors: np.ndarray) -> DataFrame:
             near = similarity(batch.column("set_a"), batch.column("set_b"), factors) >= SIMILARITY
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
-    a = sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a"))
-    b = sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b"))
+    # Only sets that some pair needs are moved.
+    a, b = (
+        sets.select(F.col("doc_id").alias(side), F.col("set").alias(f"set_{side}")).join(pairs.select(side), side, "left_semi")
+        for side in ("a", "b")
+    )
     return pairs.join(a, "a").join(b, "b").mapInArrow(rows, "a long, b long")
 
 
@@ -234,17 +237,21 @@ def possible_pairs(split: DataFrame, sets: DataFrame, factors: np.ndarray, works
             both, weight = _weights(batch.column("set"), factors)
             row = (both >> np.uint64(32)).astype(np.int64)
             total = np.bincount(row, weight, len(batch))[row]
+            share = (weight / total).astype(np.float32)
             docs = batch.column("doc_id").take(pa.array(row))
             shingle = (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            yield pa.record_batch([docs, shingle, weight, total], names=["doc", "shingle", "weight", "total"])
+            yield pa.record_batch([docs, shingle, share, total], names=["doc", "shingle", "share", "total"])
 
     wanted = sets.join(split.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
-    found = workspace.save(wanted.mapInArrow(weigh, "doc long, shingle long, weight double, total double"), "shingles")
+    found = workspace.save(wanted.mapInArrow(weigh, "doc long, shingle long, share float, total double"), "shingles")
     # A shingle of one text links nothing.  All such come after the shared ones, so these alone are ordered.
     shared = workspace.save(found.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-shingles")
     from_here = Window.partitionBy("doc").orderBy(F.desc("texts"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
-    early = found.join(shared, "shingle").withColumn("left", F.sum("weight").over(from_here))
-    early = early.where(F.col("left") >= _LEAST * SIMILARITY * F.col("total")).join(split, "doc")
+    early = found.drop("total").join(shared, "shingle").withColumn("left", F.sum("share").over(from_here))
+    # A text's total is looked up for the few rows kept, so that the many others are moved without it.
+    totals = found.groupBy("doc").agg(F.max("total").alias("total"))
+    early = early.where(F.col("left") >= _LEAST * SIMILARITY).join(totals, "doc").join(split, "doc")
+    early = early.withColumn("left", F.col("left") * F.col("total"))
     early = workspace.save(early.select("doc", "component", "apart", "shingle", "left", "total"), "early-shingles")
     workspace.drop(found, shared)
 
