@@ -28,10 +28,11 @@ _SUMS = [f"s{i}" for i in range(WORD_SUMS)]
 
 def paragraph_lanes(text: Column) -> Column:
     """The sum of the paragraphs' hashes modulo 2^32 in each lane, as hexadecimal digits."""
-    hashes = F.transform(F.split(text, "\n"), lambda p: F.xxhash64(p))
+    # Each lane hashes the whole paragraph from a start of its own, so no two lanes clash together.
+    hashes = F.transform(F.split(text, "\n"), lambda p: F.array(*[F.xxhash64(F.lit(i), p) for i in range(PARAGRAPH_LANES)]))
 
     def lane(i: int) -> Column:
-        add = lambda total, h: (total + F.xxhash64(h, F.lit(i)).bitwiseAND(_LANE)).bitwiseAND(_LANE)
+        add = lambda total, h: (total + h[i].bitwiseAND(_LANE)).bitwiseAND(_LANE)
         return F.aggregate(hashes, F.lit(0).cast("long"), add)
 
     return F.concat(*[F.lpad(F.hex(lane(i)), 8, "0") for i in range(PARAGRAPH_LANES)])
@@ -58,6 +59,24 @@ def fingerprint(texts: DataFrame, keys: list[str], text: str = "text") -> DataFr
     return summed.select(*keys, "n_pairs", F.array(*_SUMS).alias("sums"), digits.alias("fingerprint"))
 
 
+def _lane_by_lane(whole: Column, part: Column, sign: int) -> Column:
+    def lane(i: Column) -> Column:
+        one, other = (F.conv(F.substring(digits, i * 8 + 1, F.lit(8)), 16, 10).cast("long") for digits in (whole, part))
+        return F.lpad(F.hex((one + sign * other).bitwiseAND(_LANE)), 8, "0")
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PARAGRAPH_LANES + 2 * WORD_SUMS - 1)), lane), "")
+
+
+def add_paragraphs(whole: Column, part: Column) -> Column:
+    """The fingerprint of a text with further paragraphs, from the fingerprints of both; null if either is."""
+    return _lane_by_lane(whole, part, 1)
+
+
+def remove_paragraphs(whole: Column, part: Column) -> Column:
+    """The fingerprint of a text without some of its paragraphs, from the fingerprints of both; null if either is."""
+    return _lane_by_lane(whole, part, -1)
+
+
 def _centred(sums: Column, n: Column) -> Column:
     """Each counter's surplus of ones over zeros."""
     both = F.concat(F.transform(sums, lambda s: s.bitwiseAND(_LANE)), F.transform(sums, lambda s: F.shiftrightunsigned(s, 32)))

@@ -5,8 +5,10 @@ its documents may repeat.  A document's expected copies are its source's target
 over the source's size.  The whole part is certain; the rest is an inclusion
 probability, and documents enter in the order of their random odds over their
 inclusion odds until the target is reached.  A document too long for what is
-still missing is passed over, and later ones that fit enter.  The random numbers
-are hashes of doc_id, so reruns agree.
+still missing is passed over, and later ones that fit enter.  If the source is
+still far from its target then, the shortest document left out enters after all,
+and the last ones in leave again as long as they fit the surplus.  The random
+numbers are hashes of doc_id, so reruns agree.
 
 Only one row per source decides for all its documents, so the documents
 themselves are joined with a table of sources and never sorted.  Up to the first
@@ -33,6 +35,8 @@ WEIGHTS = (5, 2, 1)
 #: The mix's size as a share of all documents, and the most copies of one document.
 MIX_SHARE = 1.5
 MOST_COPIES = 2
+#: A source further than this share from its words in the draw changes documents for a long one.
+TOLERANCE = 0.01
 #: Bands of ranks for each factor e of the odds.
 BANDS = 64
 
@@ -156,22 +160,33 @@ def mix_sources(
         (F.col("band") == F.col("last_band")) & F.coalesce(F.struct("odds", "doc_id") <= F.col("end"), F.lit(False))
     )
     left = drawn.join(cut, drawn.source.eqNullSafe(F.col("_source"))).where(~entered)
-    left = left.select("doc_id", "source", "size", "odds", "band", (F.col("need") - F.col("so_far")).alias("gap"))
+    left = left.select("doc_id", "source", "size", "odds", "band", "need", (F.col("need") - F.col("so_far")).alias("gap"))
     filled = workspace.save(fill_gaps(left).withColumnRenamed("source", "_filled"), "filled")
 
-    # One more document, the one that comes nearest to what is still missing.  All that are left are longer than that.
+    # The shortest document left out may come nearer to the target.  All that are left out are longer than the gap.
     gap = F.col("gap") - F.coalesce("filled", F.lit(0))
-    out = ~F.coalesce(F.struct("odds", "doc_id") <= F.try_element_at("ends", F.col("size")), F.lit(False))
-    top = left.join(filled, left.source.eqNullSafe(F.col("_filled")), "left").where(out).withColumn("gap", gap)
-    top = top.where((F.col("size") > F.col("gap")) & (F.col("size") < 2 * F.col("gap"))).groupBy("source").agg(
-        F.min(F.struct("size", "odds", "doc_id"))["doc_id"].alias("top_up")
+    filler = F.coalesce(F.struct("odds", "doc_id") <= F.try_element_at("ends", F.col("size")), F.lit(False))
+    top = left.join(filled, left.source.eqNullSafe(F.col("_filled")), "left").where(~filler).withColumn("gap", gap)
+    top = top.where((F.col("gap") > 0) & (F.col("size") > F.col("gap"))).groupBy("source", "need", "gap").agg(
+        F.min(F.struct("size", "odds", "doc_id")).alias("top")
     )
-    top = top.withColumnRenamed("source", "_top")
+    surplus = (F.col("top.size") - F.col("gap")).alias("surplus")
+    top = workspace.save(top.select(F.col("source").alias("_top"), "need", "gap", F.col("top.doc_id").alias("top_up"), surplus), "tops")
+
+    # Where neither is near, the documents that entered last make room for it: the same filling, in reverse order.
+    far = top.where(F.least("gap", "surplus") > F.col("need") * TOLERANCE).select("_top", "surplus")
+    inside = drawn.join(far, drawn.source.eqNullSafe(F.col("_top"))).join(cut, drawn.source.eqNullSafe(F.col("_source")))
+    inside = inside.join(filled, drawn.source.eqNullSafe(F.col("_filled")), "left").where(entered | filler)
+    back = -F.col("odds")
+    inside = inside.select("doc_id", "source", "size", back.alias("odds"), F.floor(back * BANDS).alias("band"), F.col("surplus").alias("gap"))
+    leaving = fill_gaps(inside).select(F.col("source").alias("_leaving"), F.col("ends").alias("leaving"), F.col("filled").alias("left_again"))
+    top = top.join(leaving, F.col("_top").eqNullSafe(F.col("_leaving")), "left")
+    top = top.where(F.col("surplus") - F.coalesce("left_again", F.lit(0)) < F.col("gap")).select("_top", "top_up", "leaving")
     rules = targets.join(cut, targets.source.eqNullSafe(F.col("_source")), "left").join(
         filled, targets.source.eqNullSafe(F.col("_filled")), "left"
     ).join(top, targets.source.eqNullSafe(F.col("_top")), "left")
     rules = workspace.save(
-        rules.select(F.struct("source", "source_size", "target", "whole", "part", "last_band", "end", "ends", "top_up").alias("_mix")), "rules"
+        rules.select(F.struct("source", "source_size", "target", "whole", "part", "last_band", "end", "ends", "top_up", "leaving").alias("_mix")), "rules"
     )
 
     sized = docs.select("*", size_in_words(F.col("text")).alias("_mix_size"))
@@ -185,8 +200,10 @@ def mix_sources(
         | (band < F.col("_mix.last_band"))
         | ((band == F.col("_mix.last_band")) & F.coalesce(rank <= F.col("_mix.end"), F.lit(False)))
         | F.coalesce(rank <= F.try_element_at("_mix.ends", F.col("_mix_size")), F.lit(False))
-        | F.coalesce(F.col("doc_id") == F.col("_mix.top_up"), F.lit(False))
     )
+    back = F.struct((-uniform_odds).alias("odds"), "doc_id")
+    leaves = F.coalesce(back <= F.try_element_at("_mix.leaving", F.col("_mix_size")), F.lit(False))
+    enters = (enters & ~leaves) | F.coalesce(F.col("doc_id") == F.col("_mix.top_up"), F.lit(False))
     copies = F.col("_mix.whole") + F.when((part > 0) & enters, 1).otherwise(0)
     return joined.select(
         *[docs[name] for name in docs.columns],

@@ -157,6 +157,27 @@ def test_mix_passes_over_a_document_too_long_for_the_gap(spark):
         assert abs(missing) <= source.loc[source["mix_copies"] == 0, "mix_size"].min() / 2
 
 
+def test_mix_of_a_small_source_changes_documents_for_a_long_one(spark):
+    """Without the one long document, a third of the target would be missing."""
+    rng = random.Random(9)
+    texts = [words(rng, n) for n in (46, 141, 142, 150, 189, 243, 261, 372, 453, 2065)]
+    for seed in (0, 1):
+        rows = mixing.mix_sources(documents(spark, texts), weights=(1,), share=0.7053, most_copies=1, seed=seed).toPandas()
+        assert abs((rows["mix_size"] * rows["mix_copies"]).sum() / rows["mix_target"].iloc[0] - 1) < 0.04
+
+
+def test_paragraphs_come_and_go_without_reading_the_rest(spark):
+    rng = random.Random(10)
+    texts = {"whole": "\n".join(words(rng, n) for n in (30, 0, 5, 80)), "part": f" {words(rng, 12)}\n\n{words(rng, 3)} ", "none": ""}
+    texts["both"] = f"{texts['part']}\n{texts['whole']}"
+    rows = spark.createDataFrame(list(texts.items()), "name string, text string")
+    prints = {row["name"]: row["fingerprint"] for row in fingerprints.fingerprint(rows, ["name"]).collect()}
+    added = fingerprints.add_paragraphs(F.lit(prints["whole"]), F.lit(prints["part"]))
+    removed = fingerprints.remove_paragraphs(F.lit(prints["both"]), F.lit(prints["part"]))
+    assert tuple(spark.range(1).select(added, removed).first()) == (prints["both"], prints["whole"])
+    assert len(set(prints.values())) == 4
+
+
 def test_shards_fit_and_split_only_where_needed(spark):
     texts = ["x" * (i % 50) for i in range(400)] + ["y" * 5000, None]
     docs = documents(spark, texts).union(documents(spark, ["z" * 90]).selectExpr("7L", "text", "lang", "source", "n_chars", "shard", "n_words").crossJoin(spark.range(50).select()))
