@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from learnpulse.operators import focus as FO
 from learnpulse.operators import learning as L
+from learnpulse.operators import notices as N
 from learnpulse.session import configure, work_dir
 from learnpulse.sources.tables import read_table_stream, read_topic_stream
 from learnpulse.streaming.focus_stream import FocusStream
@@ -31,6 +32,7 @@ from learnpulse.streaming.live import (
 )
 from learnpulse.streaming.live_log import LiveInsightLog
 from learnpulse.streaming.microbatch import run_stream
+from learnpulse.streaming.notices import MentorNotifications, SilenceStream
 
 
 @dataclass(frozen=True)
@@ -193,3 +195,38 @@ def insight_log_live(
     run_stream(job.topics(focus, activity), job.process, f"{root}/_checkpoint", trigger=focus_feed.trigger if focus_feed else None)
     job.close()
     return job.log(closed=True)
+
+
+def silence_alerts_stream(
+    spark: SparkSession,
+    base_dir: str,
+    quiet_seconds: float = N.QUIET_SECONDS,
+    delay_seconds: float = 5.0,
+    max_files_per_trigger: int | None = None,
+    root: str | None = None,
+    feed: Feed | None = None,
+) -> DataFrame:
+    """One alert for every quiet period of an account, raised while activity_messages stream in."""
+    root = root or work_dir(spark, "silence_alerts_stream")
+    job = SilenceStream(spark, root, quiet_seconds, delay_seconds)
+    _run(spark, base_dir, "activity_messages", job, root, max_files_per_trigger, feed)
+    job.finish()
+    return job.alerts()
+
+
+def mentor_notifications_stream(
+    spark: SparkSession,
+    base_dir: str,
+    repeat_seconds: float = N.REPEAT_SECONDS,
+    size: str = FO.DEFAULT_WINDOW,
+    delay_seconds: float = 0.0,
+    max_files_per_trigger: int | None = None,
+    root: str | None = None,
+    feed: Feed | None = None,
+) -> DataFrame:
+    """The mentor alerts sent while focus_messages stream in, without repeats of the same or a lower severity."""
+    root = root or work_dir(spark, "mentor_notifications_stream")
+    job = MentorNotifications(spark, root, size, delay_seconds, repeat_seconds)
+    _run(spark, base_dir, "focus_messages", job, root, max_files_per_trigger, feed)
+    job.finish()
+    return job.notifications()
