@@ -28,11 +28,11 @@ _SUMS = [f"s{i}" for i in range(WORD_SUMS)]
 
 def paragraph_lanes(text: Column) -> Column:
     """The sum of the paragraphs' hashes modulo 2^32 in each lane, as hexadecimal digits."""
-    # Each lane hashes the whole paragraph from a start of its own, so no two lanes clash together.
-    hashes = F.transform(F.split(text, "\n"), lambda p: F.array(*[F.xxhash64(F.lit(i), p) for i in range(PARAGRAPH_LANES)]))
+    # Two lanes are the halves of one hash of the whole paragraph; each hash has a start of its own.
+    hashes = F.transform(F.split(text, "\n"), lambda p: F.array(*[F.xxhash64(F.lit(i), p) for i in range(PARAGRAPH_LANES // 2)]))
 
     def lane(i: int) -> Column:
-        add = lambda total, h: (total + h[i].bitwiseAND(_LANE)).bitwiseAND(_LANE)
+        add = lambda total, h: (total + F.shiftrightunsigned(h[i // 2], 32 * (i % 2)).bitwiseAND(_LANE)).bitwiseAND(_LANE)
         return F.aggregate(hashes, F.lit(0).cast("long"), add)
 
     return F.concat(*[F.lpad(F.hex(lane(i)), 8, "0") for i in range(PARAGRAPH_LANES)])
