@@ -18,6 +18,9 @@ from learnpulse.functions.ordering import time_seq_key
 SUMMARY_WINDOW = "5 minutes"
 ALERT_WINDOW = "2 minutes"
 ALERT_SLIDE = "30 seconds"
+# Every event opens a count in each sliding window around it, so a task that
+# counts stored events takes no more of them than this.
+ALERT_EVENTS_PER_TASK = 500_000
 
 
 def learning_summaries(events: DataFrame, size: str = SUMMARY_WINDOW) -> DataFrame:

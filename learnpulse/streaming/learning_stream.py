@@ -22,7 +22,7 @@ from learnpulse.functions.ordering import time_seq_key
 from learnpulse.operators import decode as D
 from learnpulse.operators import learning as L
 from learnpulse.operators import messages as M
-from learnpulse.sources.tables import spread
+from learnpulse.sources.tables import spread, spread_by_size
 from learnpulse.streaming.microbatch import VersionedStore
 
 SEEN = "kafka_partition int, kafka_offset bigint, event_time timestamp"
@@ -117,7 +117,8 @@ class LearningStream:
             )
         )
         alerts = (
-            events.withColumn("_w", F.window("event_time", self.alert_size, self.alert_slide))
+            spread_by_size(events, L.ALERT_EVENTS_PER_TASK, D.MESSAGE_KEY)
+            .withColumn("_w", F.window("event_time", self.alert_size, self.alert_slide))
             .groupBy("user_id", "_w")
             .agg(F.count(F.lit(1)).alias("n"))
             .select("user_id", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "n")

@@ -163,7 +163,8 @@ class VersionedStore:
         if commits is not None:
             counted = counted.union(commits.select("batch", "attempt"))
         full = self.spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(f"{self.root}/out/{name}")
-        return full.join(counted, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+        # One row per batch: sent to the rows, which a shuffle would gather by batch in a single task.
+        return full.join(F.broadcast(counted), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
     def read_committed_out(self, name: str, batch_id: int, schema: str) -> DataFrame:
         """The rows one committed batch emitted."""
