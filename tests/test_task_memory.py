@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from learnpulse.session import configure
 from learnpulse.sources.tables import spread_by_size
 from learnpulse.streaming.microbatch import VersionedStore
 
@@ -27,3 +28,13 @@ def test_stored_rows_are_dealt_out_by_their_number(spark, tmp_path):
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 and len(sizes) == 20
     assert spread_by_size(stored, 1000, ["id"]) is stored
+
+
+def test_results_split_by_kind_are_written_without_a_sort(spark, tmp_path):
+    configure(spark)
+    spark.sql(f"CREATE TABLE results_by_kind (id bigint, type string) USING parquet PARTITIONED BY (type) LOCATION '{tmp_path}/t'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO results_by_kind SELECT id, string(id % 3) FROM range(10)").first()[0]
+    finally:
+        spark.sql("DROP TABLE results_by_kind")
+    assert "WriteFiles" in plan and "Sort" not in plan
