@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from learnpulse.operators import decode as D
+from learnpulse.operators import learning as L
+from learnpulse.plans import batch as B
 from learnpulse.session import configure
-from learnpulse.sources.tables import spread_by_size
+from learnpulse.sources.tables import read_table, spread_by_size
 from learnpulse.streaming.microbatch import VersionedStore
+from tests.compare import spark_rows
 
 
 def test_a_batch_of_stream_results_is_read_by_many_tasks(spark, tmp_path):
@@ -38,3 +42,11 @@ def test_results_split_by_kind_are_written_without_a_sort(spark, tmp_path):
     finally:
         spark.sql("DROP TABLE results_by_kind")
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_alerts_are_the_same_however_many_tasks_count_them(spark, data_root, monkeypatch, tmp_path):
+    monkeypatch.setattr(L, "ALERT_EVENTS_PER_TASK", 50)
+    messages = read_table(spark, f"{data_root}/sf0.001", "activity_messages")
+    _, insights = B.learning_results(spark, messages, str(tmp_path))
+    expected = L.learning_insights_from_events(D.decode_activity_events(messages))
+    assert spark_rows(B.read_learning_insights(spark, insights)) == spark_rows(expected)
