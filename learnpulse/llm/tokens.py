@@ -31,7 +31,8 @@ PUNCTUATION[list(b'.,;:!?")')] = True
 
 #: The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_NAMES = {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_OTHERS = {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_BYTE_NAMES = [_OTHERS.get(byte, chr(byte)) for byte in range(256)]
 _SPACES = " \t\n\v\f\r"
 #: Below this character, a letter has one form and one lower case.
 _FIRST_UNUSUAL = "\u0130"
@@ -79,8 +80,10 @@ class WordEncoder:
                     if letters.isalpha() and (letters.isascii() or max(letters) < _FIRST_UNUSUAL):
                         piece = letters if self.drops_space else word
                         piece = piece.lower() if self.lower else piece
-                        if not self.drops_space or not letters.isascii():
-                            piece = piece.encode().decode("latin-1").translate(_BYTE_NAMES)
+                        if not letters.isascii():
+                            piece = "".join([_BYTE_NAMES[byte] for byte in piece.encode()])
+                        elif not self.drops_space:
+                            piece = piece.replace(" ", _BYTE_NAMES[32])
                         ids = array("I", [token.id for token in tokenize(piece)]).tobytes()
                     else:
                         rest.append(len(found))
