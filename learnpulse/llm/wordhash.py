@@ -91,10 +91,7 @@ def column_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.frombuffer(offsets, dtype=np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     raw = np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]] if data is not None else np.zeros(0, np.uint8)
     bounds = bounds - bounds[0]
-    spaced = np.full(len(raw) + len(texts), 32, dtype=np.uint8)
-    row = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    spaced[np.arange(len(raw)) + row] = raw
-    starts, hashes = hash_words(spaced)
+    starts, hashes = hash_words(np.insert(raw, bounds[1:], 32))
     begins = np.searchsorted(starts, bounds + np.arange(len(texts) + 1))
     return hashes, begins
 

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -89,6 +90,20 @@ def test_no_link_is_lost_between_many_edited_copies(spark):
     assert pairs.count() < len(one) / 2
 
 
+def test_words_of_a_column_take_little_more_room_than_their_text():
+    import pyarrow as pa
+    from learnpulse.llm.wordhash import column_words
+
+    column = pa.array(["several words of text " * 5_000, None, "", "more of them " * 50_000])
+    column_words(column)
+    tracemalloc.start()
+    hashes, begins = column_words(column)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert begins.tolist() == [0, 20_000, 20_000, 20_000, 170_000] == [*begins[:-1], len(hashes)]
+    assert most < 12 * column.nbytes
+
+
 def test_passages_match_brute_force(spark, odd_texts):
     docs = documents(spark, odd_texts)
     got = by_id(passages.remove_passages(docs), "text", "n_words", "n_removed")
