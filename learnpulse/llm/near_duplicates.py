@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from learnpulse.llm.components import connected_components
 from learnpulse.llm.staging import Workspace
@@ -42,6 +42,9 @@ DRAW_BYTES = 1 << 18
 FREQUENCY_SLOTS = 1 << 16
 RARITY_WEIGHT = 0.25
 
+#: Places of the table that tells which documents' texts are worth reading again.
+MARK_PLACES = 1 << 25
+
 #: Texts whose total weights differ by less than this factor are compared together.
 WEIGHT_CLASS = 1.03
 #: Allows for rounding where sums of weights are compared.
@@ -173,18 +176,47 @@ def sketch(docs: DataFrame, factors: np.ndarray) -> DataFrame:
     return texts.mapInArrow(rows, "doc_id long, key1 long, key2 long, bands array<long>")
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, set): each whole text's shingles as 32-bit hashes, repeated as often as they occur."""
+def _place() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(MARK_PLACES)).alias("place")
+
+
+def marks(ids: DataFrame) -> np.ndarray:
+    """A table of fixed size, one bit a place, in which the places of all ``ids`` (doc_id) are marked."""
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    words = ids.select(_place()).groupBy(F.expr("place div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    table = np.zeros(MARK_PLACES // 64, dtype="<i8")
+    table[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    return table.view(np.uint8)
+
+
+def shingle_sets(docs: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """(doc_id, set): each whole text's shingles as 32-bit hashes, repeated as often as they occur.
+
+    With ``ids`` (doc_id), only of the documents named there, each once.  Texts are
+    then read where they lie: those without a mark are passed over at once, and of
+    the others only the sets are moved to meet ``ids``.
+    """
+    marked = marks(ids) if ids is not None else None
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if marked is None:
+            yield from batches
+            return
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            yield batch.filter(pa.array((marked[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 1 << 20):
+        for batch in small_batches(wanted(batches), "text", 1 << 20):
             row, found, times = shingles(*column_words(batch.column("text")))
             hashes = np.repeat((found >> np.uint64(32)).astype("<u4"), times).tobytes()
             ends = 4 * np.append(0, np.cumsum(np.bincount(row, times, len(batch)))).astype(np.int32)
             sets = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(hashes)])
             yield pa.record_batch([batch.column("doc_id"), sets], names=["doc_id", "set"])
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(rows, "doc_id long, set binary")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _place())
+    sets = texts.mapInArrow(rows, "doc_id long, set binary")
+    return sets if ids is None else sets.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def _weights(sets: pa.Array, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -296,9 +328,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     tried = members.join(hubs, ["band", "bucket"]).where("doc <> hub")
     tried = workspace.save(tried.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct(), "pairs")
     workspace.drop(hubs)
-    wanted = tried.select("a").union(tried.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    candidates = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    candidates = workspace.save(shingle_sets(candidates), "candidates")
+    wanted = workspace.save(tried.select("a").union(tried.select("b")).distinct().withColumnRenamed("a", "doc_id"), "wanted")
+    candidates = workspace.save(shingle_sets(docs, wanted), "candidates")
     links = workspace.save(verify(tried, candidates, factors), "links")
     groups = workspace.save(connected_components(links, workspace), "groups")
 

@@ -90,6 +90,17 @@ def test_no_link_is_lost_between_many_edited_copies(spark):
     assert pairs.count() < len(one) / 2
 
 
+def test_texts_read_again_stay_where_they_lie(spark, odd_texts, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MARK_PLACES", 64)  # so few that other documents share marked places
+    docs = documents(spark, odd_texts)
+    every = by_id(near_duplicates.shingle_sets(docs), "set")
+    ids = spark.createDataFrame([(i,) for i in (3, 5, 11)], "doc_id long")
+    some = near_duplicates.shingle_sets(docs.union(docs), ids)
+    assert some.count() == 3 and by_id(some, "set") == {i: every[i] for i in (3, 5, 11)}
+    plan = some._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan.split("Join")[1] and "Join" not in plan.split("MapInArrow")[1]
+
+
 def test_words_of_a_column_take_little_more_room_than_their_text():
     import pyarrow as pa
     from learnpulse.llm.wordhash import column_words
