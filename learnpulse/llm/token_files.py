@@ -52,7 +52,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -
             types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["shard", "part", "doc_ids", "sizes", "payload"])
 
-        for batch in small_batches(batches, "text", BATCH_BYTES):
+        for batch in small_batches(batches, "text", 2 * BATCH_BYTES):
             ids, begins = column_tokens(encoder, batch.column("text"))
             names = batch.column("doc_id").to_pylist()
             if not part and not held:

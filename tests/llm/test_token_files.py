@@ -43,6 +43,28 @@ def test_column_tokens_of_any_text(name, texts):
     check_tokens(name, texts)
 
 
+def test_only_words_that_need_clean_up_get_it():
+    """Words of letters, accented ones too, go to the vocabulary's model whatever mark follows them."""
+
+    class Listening:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.heard = tokenizer, []
+
+        def encode_batch(self, words, **options):
+            self.heard += words
+            return self.tokenizer.encode_batch(words, **options)
+
+        encode_batch_fast = encode_batch
+
+    for name in TOKENIZERS:
+        one = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        one.tokenizer = listening = Listening(one.tokenizer)
+        text = "été, chat### thé. chat"
+        ids, _ = column_tokens(one, pa.array([text]))
+        assert ids.tolist() == listening.tokenizer.encode(text, add_special_tokens=False).ids
+        assert sorted(listening.heard) == ["###", ",", "."]
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 4096, 4097, 30_000])
 def test_ids_survive_coding(n):
     rng = np.random.default_rng(n)
